@@ -9,6 +9,7 @@ to replace a warehouse table write it under the session's storage folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiffin.operators import marts, warehouse
 from tiffin.sources import new_table_path, read_raw, replace_table
@@ -104,3 +105,113 @@ def review_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = marts.review_insights(read_raw(spark, tables_dir, "review_enriched"), read_raw(spark, tables_dir, "reviews"),
                                read_raw(spark, tables_dir, "restaurants"))
     return replace_table(df, new_table_path(spark, "mart_review_insights"))
+
+
+# ---------------------------------------------------------------- data quality
+
+def staging_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twelve staging assertions on raw keys, one row per assertion with its failure count."""
+    from tiffin.operators import quality
+    from tiffin.sources import read_raw_tables
+    raw = read_raw_tables(spark, tables_dir, ("food_orders", "order_items", "restaurants", "users", "reviews"))
+    return quality.quality_report(quality.staging_checks(raw))
+
+
+def fct_orders_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four order-fact assertions over the full-build fact and the customer dimension."""
+    from tiffin.operators import quality
+    customers = warehouse.dim_customer(read_raw(spark, tables_dir, "users"))
+    return quality.quality_report(quality.fact_checks(_fct(spark, tables_dir), customers))
+
+
+def duplicate_key_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key values occurring more than once in the raw keyed tables."""
+    from tiffin.operators import quality
+    keyed = [("food_orders", "order_id"), ("order_items", "order_item_id"), ("restaurants", "id"),
+             ("users", "user_id"), ("reviews", "review_id")]
+    return quality.duplicate_key_values([(t, read_raw(spark, tables_dir, t), c) for t, c in keyed])
+
+
+def orders_unknown_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order rows naming a customer id that the customer table does not hold."""
+    from tiffin.operators import quality
+    orders = read_raw(spark, tables_dir, "food_orders").select("order_id", "user_id", "order_status")
+    return quality.check_relationship(orders, "user_id", read_raw(spark, tables_dir, "users"), "user_id")
+
+
+def unaccepted_order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct order statuses outside Delivered, Cancelled and Refunded, with row counts."""
+    from tiffin.operators import quality
+    return quality.check_accepted_values(read_raw(spark, tables_dir, "food_orders"), "order_status",
+                                         warehouse.ACCEPTED_ORDER_STATUSES)
+
+
+def null_key_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL row counts of the columns the staging checks require."""
+    from tiffin.operators import quality
+    spec = [("food_orders", ["order_id", "user_id", "r_id"]), ("order_items", ["order_item_id"]),
+            ("restaurants", ["id"]), ("users", ["user_id"]), ("reviews", ["review_id"])]
+    return quality.null_key_rows([(t, read_raw(spark, tables_dir, t), cols) for t, cols in spec])
+
+
+# ---------------------------------------------------------------- order versions and incremental loads
+
+def latest_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest version of every order, late and same-time re-sent rows considered."""
+    from tiffin.operators import versions
+    return versions.latest_order_versions(read_raw(spark, tables_dir, "food_orders"))
+
+
+def order_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose status changed across re-sent versions."""
+    from tiffin.operators import versions
+    return versions.order_status_changes(read_raw(spark, tables_dir, "food_orders"))
+
+
+def late_rows_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file, rows an in-order high-water-mark load would skip."""
+    from tiffin.operators import versions
+    return versions.late_rows_per_file(read_raw(spark, tables_dir, "food_orders"))
+
+
+def fct_orders_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order fact after loading every landing file in name order with the high-water-mark merge.
+
+    Computed in one set-based job (see ``versions.replay_high_water_merge``) and stored
+    as the partitioned fact that later incremental runs continue from.
+    """
+    from tiffin.operators import incremental, versions
+    merged = warehouse.fct_orders(versions.replay_high_water_merge(read_raw(spark, tables_dir, "food_orders")))
+    path = new_table_path(spark, "fct_orders_incremental")
+    incremental.upsert_into_table(spark, path, merged, "order_id", "order_date")
+    return incremental.read_fact(spark, path, warehouse.FCT_ORDER_COLUMNS)
+
+
+def fact_order_items_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order-line fact after loading line files in name order, taking lines whose order is later than the mark.
+
+    Each line file's lines are stamped with their order (as the full build does);
+    lines later than the fact's latest order time are upserted by order_item_id.
+    """
+    from tiffin.operators import versions
+    items = read_raw(spark, tables_dir, "order_items")
+    stamped = warehouse.fact_order_items(items, read_raw(spark, tables_dir, "food_orders"))
+    files = items.select("order_item_id", "order_id", F.col("source_file").alias("_line_file")).dropDuplicates()
+    stamped = stamped.join(files, ["order_item_id", "order_id"])
+    merged = versions.replay_high_water_merge(stamped, key="order_item_id", ts_col="order_ts", file_col="_line_file")
+    return replace_table(merged.drop("_line_file"), new_table_path(spark, "fact_order_items_incremental"))
+
+
+def incremental_missed_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose high-water-mark merged status differs from their latest raw version."""
+    from tiffin.operators import versions
+    return versions.incremental_missed_updates(read_raw(spark, tables_dir, "food_orders"))
+
+
+def merge_with_added_column(spark: SparkSession, target: DataFrame, delta: DataFrame) -> DataFrame:
+    """Store ``target`` as the order fact, upsert ``delta`` (which may carry new columns) and return the fact."""
+    from tiffin.operators import incremental
+    path = new_table_path(spark, "fct_orders_evolving")
+    incremental.upsert_into_table(spark, path, target, "order_id", "order_date")
+    incremental.upsert_into_table(spark, path, delta, "order_id", "order_date")
+    return incremental.read_fact(spark, path, warehouse.FCT_ORDER_COLUMNS)

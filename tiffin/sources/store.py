@@ -66,3 +66,10 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | None = None
     if schema is None:
         return None
     return spark.createDataFrame([], schema)
+
+
+def remove_own_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created itself (staging output), through the Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
