@@ -215,3 +215,74 @@ def merge_with_added_column(spark: SparkSession, target: DataFrame, delta: DataF
     incremental.upsert_into_table(spark, path, target, "order_id", "order_date")
     incremental.upsert_into_table(spark, path, delta, "order_id", "order_date")
     return incremental.read_fact(spark, path, warehouse.FCT_ORDER_COLUMNS)
+
+
+# ---------------------------------------------------------------- dashboard metrics
+
+def _revenue_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.monthly_city_revenue(_fct(spark, tables_dir))
+
+
+def _sla_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.delivery_sla(_fct(spark, tables_dir))
+
+
+def filter_selection(spark: SparkSession, tables_dir: str, cities=None, month_from=None, month_to=None) -> DataFrame:
+    """Revenue-feed rows of the selected cities (default all) and optional inclusive month range."""
+    from tiffin.operators import dashboard
+    return dashboard.filter_selection(_revenue_feed(spark, tables_dir), cities, month_from, month_to)
+
+
+def city_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue-feed cities ranked by total GMV."""
+    from tiffin.operators import dashboard
+    return dashboard.city_ranking(_revenue_feed(spark, tables_dir))
+
+
+def filter_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The months and city count the dashboard filters offer."""
+    from tiffin.operators import dashboard
+    return dashboard.filter_domain(_revenue_feed(spark, tables_dir))
+
+
+def period_kpis(spark: SparkSession, tables_dir: str, cities=None, month_from=None, month_to=None) -> DataFrame:
+    """Monthly KPIs re-aggregated over the selected cities."""
+    from tiffin.operators import dashboard
+    return dashboard.period_kpis(_revenue_feed(spark, tables_dir), cities, month_from, month_to)
+
+
+def period_over_period(spark: SparkSession, tables_dir: str, cities=None, month_from=None,
+                       month_to=None) -> DataFrame:
+    """Latest month against the previous month present, per KPI."""
+    from tiffin.operators import dashboard
+    kpis = dashboard.period_kpis(_revenue_feed(spark, tables_dir), cities, month_from, month_to)
+    return dashboard.period_over_period(kpis)
+
+
+def revenue_series(spark: SparkSession, tables_dir: str, cities=None, month_from=None, month_to=None) -> DataFrame:
+    """Dense GMV grid for up to six selected cities."""
+    from tiffin.operators import dashboard
+    return dashboard.revenue_series(_revenue_feed(spark, tables_dir), cities, month_from, month_to)
+
+
+def city_delivery_speed(spark: SparkSession, tables_dir: str, cities=None) -> DataFrame:
+    """Delivery-weighted mean of hourly median minutes per selected city."""
+    from tiffin.operators import dashboard
+    return dashboard.city_delivery_speed(_sla_feed(spark, tables_dir), cities)
+
+
+def orders_by_hour(spark: SparkSession, tables_dir: str, cities=None) -> DataFrame:
+    """Delivered orders of the selected cities in 24 hourly bins."""
+    from tiffin.operators import dashboard
+    return dashboard.orders_by_hour(_sla_feed(spark, tables_dir), cities)
+
+
+def restaurant_share(spark: SparkSession, tables_dir: str, cities=None) -> DataFrame:
+    """Shares of shown revenue among the top 20 restaurants whose listing city is selected.
+
+    By default the selection is every city of the revenue feed.
+    """
+    from tiffin.operators import dashboard
+    fct = _fct(spark, tables_dir)
+    top = marts.top_restaurants(marts.restaurant_performance(fct, read_raw(spark, tables_dir, "restaurants")))
+    return dashboard.restaurant_share(top, marts.monthly_city_revenue(fct), cities)
