@@ -286,3 +286,67 @@ def restaurant_share(spark: SparkSession, tables_dir: str, cities=None) -> DataF
     fct = _fct(spark, tables_dir)
     top = marts.top_restaurants(marts.restaurant_performance(fct, read_raw(spark, tables_dir, "restaurants")))
     return dashboard.restaurant_share(top, marts.monthly_city_revenue(fct), cities)
+
+
+# ---------------------------------------------------------------- review labels
+
+def pending_reviews(spark: SparkSession, tables_dir: str, limit: int | None = 5) -> DataFrame:
+    """Unlabelled reviews, smallest id first, at most ``limit`` (default 5; None for all)."""
+    from tiffin.operators import enrichment
+    return enrichment.pending_reviews(read_raw(spark, tables_dir, "reviews"),
+                                      read_raw(spark, tables_dir, "review_enriched"), limit)
+
+
+def classify_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentiment, score, topic and key issue for every review with a comment, from the offline lexicon."""
+    from tiffin.operators import enrichment
+    return enrichment.classify_reviews(read_raw(spark, tables_dir, "reviews"))
+
+
+def parse_model_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode stored model replies into label fields, flagging unusable ones."""
+    from tiffin.operators import enrichment
+    replies = read_raw(spark, tables_dir, "model_replies").select("review_id", "model", "reply")
+    return enrichment.parse_replies(replies)
+
+
+def enrich_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label every pending review and append the accepted labels to a copy of the label table.
+
+    The stored labels are copied into a label table under the storage folder first;
+    the rows appended by this run are returned.
+    """
+    from tiffin.operators import enrichment
+    label_path = new_table_path(spark, "review_enriched")
+    read_raw(spark, tables_dir, "review_enriched").write.parquet(label_path)
+    appended, _failed = enrichment.enrich_reviews(spark, read_raw(spark, tables_dir, "reviews"), label_path)
+    return appended
+
+
+def latest_review_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most recent label row per review id."""
+    from tiffin.operators import enrichment
+    return enrichment.latest_review_labels(read_raw(spark, tables_dir, "review_enriched"))
+
+
+def label_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews labelled more than once with different sentiment labels."""
+    from tiffin.operators import enrichment
+    return enrichment.label_disagreements(read_raw(spark, tables_dir, "review_enriched"))
+
+
+def label_value_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored labels checked against the classifier's promised values."""
+    from tiffin.operators import enrichment
+    return enrichment.label_value_checks(read_raw(spark, tables_dir, "review_enriched"),
+                                         read_raw(spark, tables_dir, "reviews"))
+
+
+def train_review_label_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit naive Bayes label models on stored labels and predict every pending review with a comment."""
+    from tiffin.operators import enrichment, label_model
+    reviews = read_raw(spark, tables_dir, "reviews")
+    enriched = read_raw(spark, tables_dir, "review_enriched")
+    model = label_model.ReviewLabelModel.fit(label_model.training_examples(reviews, enriched))
+    pending = enrichment.pending_reviews(reviews, enriched, limit=None)
+    return model.predict(pending.filter(~enrichment.is_blank(F.col("comment"))))
