@@ -350,3 +350,31 @@ def train_review_label_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = label_model.ReviewLabelModel.fit(label_model.training_examples(reviews, enriched))
     pending = enrichment.pending_reviews(reviews, enriched, limit=None)
     return model.predict(pending.filter(~enrichment.is_blank(F.col("comment"))))
+
+
+# ---------------------------------------------------------------- further analytics
+
+def distinct_customers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct customers and exact orders per month and city."""
+    from tiffin.operators import analytics
+    return analytics.distinct_customers_approx(read_raw(spark, tables_dir, "food_orders"))
+
+
+def revenue_by_age_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, delivered GMV and customers per age segment."""
+    from tiffin.operators import analytics
+    return analytics.revenue_by_age_segment(read_raw(spark, tables_dir, "food_orders"),
+                                            read_raw(spark, tables_dir, "users"))
+
+
+def revenue_by_day_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly orders and delivered GMV on weekends and weekdays, by the 2024-2026 calendar."""
+    from tiffin.operators import analytics
+    return analytics.revenue_by_day_type(read_raw(spark, tables_dir, "food_orders"), warehouse.dim_date(spark))
+
+
+def dish_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, units and line revenue per dish."""
+    from tiffin.operators import analytics
+    return analytics.dish_sales(read_raw(spark, tables_dir, "order_items"), read_raw(spark, tables_dir, "food_orders"),
+                                read_raw(spark, tables_dir, "food"))
