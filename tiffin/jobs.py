@@ -378,3 +378,25 @@ def dish_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tiffin.operators import analytics
     return analytics.dish_sales(read_raw(spark, tables_dir, "order_items"), read_raw(spark, tables_dir, "food_orders"),
                                 read_raw(spark, tables_dir, "food"))
+
+
+# ---------------------------------------------------------------- feeds
+
+def dashboard_feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The four dashboard feeds: city revenue, delivery SLA, top restaurants and summary counts."""
+    fct = _fct(spark, tables_dir)
+    restaurants = read_raw(spark, tables_dir, "restaurants")
+    return {
+        "city_revenue": marts.monthly_city_revenue(fct),
+        "delivery_sla": marts.delivery_sla(fct),
+        "restaurant_performance": marts.top_restaurants(marts.restaurant_performance(fct, restaurants)),
+        "summary_stats": marts.summary_stats(read_raw(spark, tables_dir, "reviews"), restaurants,
+                                             read_raw(spark, tables_dir, "food_orders"),
+                                             read_raw(spark, tables_dir, "users")),
+    }
+
+
+def export_dashboard_feeds(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the four feeds as JSON Lines under ``out_dir`` (a fresh storage folder by default)."""
+    from tiffin.sources.feeds import export_feeds
+    return export_feeds(spark, dashboard_feeds(spark, tables_dir), out_dir or new_table_path(spark, "feeds"))

@@ -68,8 +68,19 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | None = None
     return spark.createDataFrame([], schema)
 
 
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created itself (staging output), through the Hadoop file system."""
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through the Hadoop file system of the path."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def remove_own_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created itself (staging output), through the Hadoop file system."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)
