@@ -400,3 +400,20 @@ def export_dashboard_feeds(spark: SparkSession, tables_dir: str, out_dir: str |
     """Write the four feeds as JSON Lines under ``out_dir`` (a fresh storage folder by default)."""
     from tiffin.sources.feeds import export_feeds
     return export_feeds(spark, dashboard_feeds(spark, tables_dir), out_dir or new_table_path(spark, "feeds"))
+
+
+# ---------------------------------------------------------------- the daily build
+
+def daily_warehouse_build(spark: SparkSession, tables_dir: str, on_check_failure: str = "warn") -> DataFrame:
+    """Run the daily build over the raw tables into a fresh warehouse folder; one report row per step.
+
+    Runs with ``on_check_failure="warn"`` so that a failed check (the raw tables hold
+    known duplicates) is reported and the build still completes; pass ``"stop"`` to
+    halt at the first failed check instead.
+    """
+    from tiffin.plans.daily_build import daily_build
+    from tiffin.sources import read_raw_tables
+    wh = new_table_path(spark, "warehouse")
+    label_path = f"{wh}/review_enriched"
+    read_raw(spark, tables_dir, "review_enriched").write.parquet(label_path)
+    return daily_build(spark, read_raw_tables(spark, tables_dir), wh, label_path, on_check_failure=on_check_failure)
