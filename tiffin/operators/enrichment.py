@@ -71,9 +71,10 @@ ISSUE_BY_TOPIC = (
 )
 
 
-def _count_in(words: Column, vocabulary) -> Column:
-    vocab = F.array(*[F.lit(w) for w in vocabulary])
-    return F.size(F.filter(words, lambda w: F.array_contains(vocab, w)))
+def _count_in(text: Column, vocabulary) -> Column:
+    """Occurrences of any vocabulary word as a whole word in lower-case ``text`` (one regex scan)."""
+    pattern = "(?<![\\p{L}\\p{N}])(?:" + "|".join(vocabulary) + ")(?![\\p{L}\\p{N}])"
+    return F.regexp_count(text, F.lit(pattern))
 
 
 def lexicon_labels(reviews: DataFrame, comment_col: str = "comment") -> DataFrame:
@@ -85,13 +86,12 @@ def lexicon_labels(reviews: DataFrame, comment_col: str = "comment") -> DataFram
     short issue phrase. Counting and labelling are separate projections, so each
     count is computed once per row.
     """
-    words = F.split(F.lower(F.col(comment_col)), "[^\\p{L}\\p{N}]+")
-    counted = reviews.withColumn("_words", words).select(
+    counted = reviews.withColumn("_text", F.coalesce(F.lower(F.col(comment_col)), F.lit(""))).select(
         "*",
-        _count_in(F.col("_words"), POSITIVE_WORDS).alias("_pos"),
-        _count_in(F.col("_words"), NEGATIVE_WORDS).alias("_neg"),
-        *[_count_in(F.col("_words"), vocab).alias(f"_t{i}") for i, (_, vocab) in enumerate(TOPIC_WORDS)],
-    ).drop("_words")
+        _count_in(F.col("_text"), POSITIVE_WORDS).alias("_pos"),
+        _count_in(F.col("_text"), NEGATIVE_WORDS).alias("_neg"),
+        *[_count_in(F.col("_text"), vocab).alias(f"_t{i}") for i, (_, vocab) in enumerate(TOPIC_WORDS)],
+    ).drop("_text")
     topic_cols = [F.col(f"_t{i}") for i in range(len(TOPIC_WORDS))]
     best = F.greatest(*topic_cols)
     topic = F.lit("other")
@@ -143,25 +143,28 @@ def parse_replies(replies: DataFrame, reply_col: str = "reply") -> DataFrame:
     rest is exactly one JSON object holding all four keys (a JSON null counts as
     present, extra keys are ignored). The score may be a number or a quoted number.
     """
-    text = strip_whitespace(F.col(reply_col))
-    fenced = text.startswith("```")
+    others = [c for c in replies.columns if c != reply_col]
+    text = F.col("_text")
+    staged = replies.select(*others, strip_whitespace(F.col(reply_col)).alias("_text"))
     unfenced = strip_whitespace(F.regexp_replace(F.regexp_replace(text, "^`+|`+$", ""), "^json", ""))
-    body = F.when(fenced, unfenced).otherwise(text)
-    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
-    single = F.when(F.size(values) == 1, values[0])
-    obj = F.when(single.startswith("{"), single)
-    keys = F.json_object_keys(obj)
+    staged = staged.select(*others, F.when(text.startswith("```"), unfenced).otherwise(text).alias("_body"))
+    values = F.from_json(F.concat(F.lit("["), F.col("_body"), F.lit("]")), "array<string>")
+    staged = staged.select(*others, values.alias("_values"))
+    single = F.when(F.size(F.col("_values")) == 1, F.col("_values")[0])
+    staged = staged.select(*others, single.alias("_single"))
+    staged = staged.select(*others, F.when(F.col("_single").startswith("{"), F.col("_single")).alias("_obj"))
+    keys = F.json_object_keys(F.col("_obj"))
     has_all = F.coalesce(F.size(F.array_except(F.array(*[F.lit(k) for k in REPLY_KEYS]), keys)) == 0, F.lit(False))
-    fields = F.from_json(obj, "sentiment_label string, sentiment_score string, topic string, key_issue string")
-    ok = obj.isNotNull() & has_all
-    others = [c for c in replies.columns if c != reply_col]
-    return replies.select(
+    fields = F.from_json(F.col("_obj"), "sentiment_label string, sentiment_score string, topic string, key_issue string")
+    staged = staged.select(*others, (F.col("_obj").isNotNull() & has_all).alias("ok"), fields.alias("_f"))
+    ok = F.col("ok")
+    return staged.select(
         *others,
-        ok.alias("ok"),
-        F.when(ok, fields["sentiment_label"]).alias("sentiment_label"),
-        F.when(ok, fields["sentiment_score"].try_cast("double")).alias("sentiment_score"),
-        F.when(ok, fields["topic"]).alias("topic"),
-        F.when(ok, fields["key_issue"]).alias("key_issue"),
+        "ok",
+        F.when(ok, F.col("_f.sentiment_label")).alias("sentiment_label"),
+        F.when(ok, F.col("_f.sentiment_score").try_cast("double")).alias("sentiment_score"),
+        F.when(ok, F.col("_f.topic")).alias("topic"),
+        F.when(ok, F.col("_f.key_issue")).alias("key_issue"),
     )
 
 
@@ -187,8 +190,11 @@ def pending_reviews(reviews: DataFrame, labels: DataFrame, limit: int | None = 5
 def classify_reviews(reviews: DataFrame, classifier: BatchClassifier | None = None) -> DataFrame:
     """Label each distinct review with a non-blank comment; replies that do not parse are dropped."""
     rv = distinct_reviews(reviews).filter(~is_blank(F.col("comment"))).select("review_id", "comment")
-    replies = lexicon_replies(rv) if classifier is None else batch_replies(rv, classifier)
-    return parse_replies(replies).filter("ok").select("review_id", *REPLY_KEYS)
+    if classifier is None:
+        # The lexicon's labels are valid by construction, so they skip the reply round trip;
+        # filtering on a parse flag would make the optimizer inline the whole lexicon into the filter.
+        return lexicon_labels(rv).select("review_id", *REPLY_KEYS)
+    return parse_replies(batch_replies(rv, classifier)).filter("ok").select("review_id", *REPLY_KEYS)
 
 
 def ensure_label_table(spark: SparkSession, path: str) -> DataFrame:
