@@ -3,12 +3,12 @@
 Plans aggregate first and join late: every mart groups the large fact down to
 small per-key rows (partial aggregation on the map side, so a hot restaurant or
 city costs one combined row per task), and only then joins dimensions or cuts
-the top groups. The top-group lists are bounded by their ``n`` and broadcast.
+the top groups, ranking the aggregated rows rather than re-reading the fact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions import city_after_last_comma, exact_ratio, id_text, month_start
@@ -21,13 +21,15 @@ def keep_top_groups(df: DataFrame, key: str, metric: str, n: int = 15) -> DataFr
     """Keep every row of the ``n`` groups of ``key`` with the largest summed ``metric``.
 
     Ties go to the smaller key, NULL last. A NULL key can take a slot but keeps no
-    rows, because the semi join never matches NULL. ``df`` should already be an
-    aggregate: the ranking reuses its exchange, and the top list has at most ``n``
-    rows, so broadcasting it is safe.
+    rows. ``df`` should already be an aggregate (one row per key and period): the
+    group totals and the ranking are windows over those rows, so the large input is
+    scanned once, and the unpartitioned ranking window sees one row per key and
+    period, not one per order.
     """
-    totals = df.groupBy(key).agg(F.sum(metric).alias("_total"))
-    top = totals.orderBy(F.col("_total").desc(), F.col(key).asc_nulls_last()).limit(n).select(key)
-    return df.join(F.broadcast(top), key, "left_semi").select(*df.columns)
+    ranked = df.withColumn("_total", F.sum(metric).over(Window.partitionBy(key)))
+    order = Window.orderBy(F.col("_total").desc(), F.col(key).asc_nulls_last())
+    ranked = ranked.withColumn("_rank", F.dense_rank().over(order))
+    return ranked.filter((F.col("_rank") <= n) & F.col(key).isNotNull()).select(*df.columns)
 
 
 def city_month_revenue(fct: DataFrame) -> DataFrame:
