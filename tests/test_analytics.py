@@ -11,7 +11,7 @@ from tests.oracle import assert_same_rows, duckdb_rows
 from tiffin import jobs
 from tiffin.operators import reference_sql
 
-QUERIES = ["revenue_by_age_segment", "revenue_by_day_type", "dish_sales"]
+QUERIES = ["revenue_by_age_segment", "revenue_by_day_type", "dish_sales", "menu_price_drift"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])

@@ -417,3 +417,9 @@ def daily_warehouse_build(spark: SparkSession, tables_dir: str, on_check_failure
     label_path = f"{wh}/review_enriched"
     read_raw(spark, tables_dir, "review_enriched").write.parquet(label_path)
     return daily_build(spark, read_raw_tables(spark, tables_dir), wh, label_path, on_check_failure=on_check_failure)
+
+
+def menu_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Menu price against the average paid line price per restaurant and dish."""
+    from tiffin.operators import analytics
+    return analytics.menu_price_drift(read_raw(spark, tables_dir, "order_items"), read_raw(spark, tables_dir, "menu"))

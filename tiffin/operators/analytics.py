@@ -86,3 +86,34 @@ def dish_sales(items: DataFrame, orders: DataFrame, food: DataFrame) -> DataFram
     dishes = food.select("f_id", F.col("item").alias("food_name"), "veg_or_non_veg").dropDuplicates(["f_id"])
     return per_dish.join(dishes, "f_id", "left").select(
         "f_id", "food_name", "veg_or_non_veg", "lines", "units", "revenue")
+
+
+def menu_price_drift(items: DataFrame, menu: DataFrame) -> DataFrame:
+    """Per restaurant and dish on the menu: listed price against the average price paid on order lines.
+
+    Repeated identical lines count once. Lines and menu entries are each aggregated
+    per (restaurant, dish) before the join, so a hot kitchen's many lines arrive as
+    one row per dish. ``price_gap_pct`` is the paid average's difference from the
+    menu average in percent (1 place), NULL without sales or without a menu price.
+    """
+    lines = items.select("order_item_id", "r_id", "f_id", "price").dropDuplicates()
+    paid = lines.groupBy("r_id", "f_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("price").alias("_paid_sum"),
+        F.count("price").alias("_paid_n"),
+    )
+    listed = menu.groupBy("r_id", "f_id").agg(
+        F.sum(F.col("price").cast("decimal(20,4)")).alias("_menu_sum"),
+        F.count("price").alias("_menu_n"),
+        F.count(F.lit(1)).alias("menu_entries"),
+    )
+    joined = listed.join(paid, ["r_id", "f_id"], "left")
+    menu_price = F.try_divide(F.col("_menu_sum"), F.col("_menu_n").cast("decimal(20,0)"))
+    paid_price = F.try_divide(F.col("_paid_sum").cast("decimal(20,4)"), F.col("_paid_n").cast("decimal(20,0)"))
+    return joined.select(
+        "r_id", "f_id", "menu_entries",
+        F.round(menu_price, 2).cast("double").alias("menu_price"),
+        F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
+        F.round(paid_price, 2).cast("double").alias("paid_price"),
+        F.round(F.try_divide(100 * (paid_price - menu_price), menu_price), 1).cast("double").alias("price_gap_pct"),
+    )
