@@ -1,4 +1,4 @@
-"""Review labelling: queue, classifier contract, reply parsing, appends and the learned stand-in model."""
+"""Review labelling: queue, classifier promises, reply parsing, appends and the learned stand-in model."""
 
 from __future__ import annotations
 
@@ -83,7 +83,7 @@ def test_parser_matches_plain_python_on_made_up_and_stored_replies(spark, sf001)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_classifier_honours_its_contract(spark, data_root, scale):
+def test_classifier_keeps_its_promises(spark, data_root, scale):
     tables = os.path.join(data_root, scale)
     if not os.path.isdir(tables):
         pytest.skip(f"no {scale} tables")
