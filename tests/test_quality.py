@@ -12,6 +12,7 @@ from tiffin import jobs
 from tiffin.operators import quality, reference_sql
 
 QUERIES = ["staging_quality_checks", "fct_orders_quality_checks", "duplicate_key_values", "orders_unknown_customer",
+           "orphan_order_items",
            "unaccepted_order_status", "null_key_rows", "late_rows_per_file"]
 
 

@@ -423,3 +423,10 @@ def menu_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Menu price against the average paid line price per restaurant and dish."""
     from tiffin.operators import analytics
     return analytics.menu_price_drift(read_raw(spark, tables_dir, "order_items"), read_raw(spark, tables_dir, "menu"))
+
+
+def orphan_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines whose order never arrived (an anti join on order_id), which the line fact drops."""
+    from tiffin.operators import quality
+    items = read_raw(spark, tables_dir, "order_items").select("order_item_id", "order_id", "r_id", "source_file")
+    return quality.check_relationship(items, "order_id", read_raw(spark, tables_dir, "food_orders"), "order_id")
