@@ -194,10 +194,8 @@ def fact_order_items_incremental_merge(spark: SparkSession, tables_dir: str) ->
     lines later than the fact's latest order time are upserted by order_item_id.
     """
     from tiffin.operators import versions
-    items = read_raw(spark, tables_dir, "order_items")
-    stamped = warehouse.fact_order_items(items, read_raw(spark, tables_dir, "food_orders"))
-    files = items.select("order_item_id", "order_id", F.col("source_file").alias("_line_file")).dropDuplicates()
-    stamped = stamped.join(files, ["order_item_id", "order_id"])
+    stamped = versions.lines_with_landing_file(read_raw(spark, tables_dir, "order_items"),
+                                                read_raw(spark, tables_dir, "food_orders"))
     merged = versions.replay_high_water_merge(stamped, key="order_item_id", ts_col="order_ts", file_col="_line_file")
     return replace_table(merged.drop("_line_file"), new_table_path(spark, "fact_order_items_incremental"))
 
@@ -430,3 +428,24 @@ def orphan_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tiffin.operators import quality
     items = read_raw(spark, tables_dir, "order_items").select("order_item_id", "order_id", "r_id", "source_file")
     return quality.check_relationship(items, "order_id", read_raw(spark, tables_dir, "food_orders"), "order_id")
+
+
+def repeat_customer_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and city, the share of customers who order again within 30 days."""
+    from tiffin.operators import analytics
+    return analytics.repeat_customer_rate(read_raw(spark, tables_dir, "food_orders"))
+
+
+def restaurant_rating_vs_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reviewed restaurant, the listing rating against mean review stars and mean label sentiment."""
+    from tiffin.operators import analytics
+    return analytics.restaurant_rating_vs_reviews(read_raw(spark, tables_dir, "restaurants"),
+                                                  read_raw(spark, tables_dir, "reviews"),
+                                                  read_raw(spark, tables_dir, "review_enriched"))
+
+
+def late_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines that the file-by-file high-water-mark load of the line fact never takes."""
+    from tiffin.operators import versions
+    return versions.late_order_lines(read_raw(spark, tables_dir, "order_items"),
+                                     read_raw(spark, tables_dir, "food_orders"))

@@ -6,11 +6,12 @@ aggregate, so a hot customer or restaurant reaches a join as one row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.functions import city_after_last_comma, month_start
-from tiffin.operators.warehouse import dim_customer
+from tiffin.functions import city_after_last_comma, exact_ratio, id_text, month_start
+from tiffin.operators.enrichment import latest_review_labels
+from tiffin.operators.warehouse import clean_restaurants, dim_customer
 
 DELIVERED = "Delivered"
 
@@ -117,3 +118,85 @@ def menu_price_drift(items: DataFrame, menu: DataFrame) -> DataFrame:
         F.round(paid_price, 2).cast("double").alias("paid_price"),
         F.round(F.try_divide(100 * (paid_price - menu_price), menu_price), 1).cast("double").alias("price_gap_pct"),
     )
+
+
+def repeat_customer_rate(orders: DataFrame, within_days: int = 30) -> DataFrame:
+    """Share of customers who order again within ``within_days`` days, per month and cleaned city.
+
+    Each order id counts once, as its first version (oldest timestamp, NULL oldest, then
+    landing file): a re-sent version with a new status is not a new order. An order on
+    day ``d`` repeats when the same customer orders on a later day at most
+    ``within_days`` days after ``d``, in any city. ``customers`` counts the distinct
+    customers ordering in the month and city, ``repeat_customers`` those with at least
+    one repeating order there, and ``repeat_rate`` is their ratio (4 places). Orders
+    without a customer are left out. The last ``within_days`` days of data have less
+    time to repeat, so their months read low.
+
+    Orders collapse to one row per order id (combined on the map side), then to one row
+    per customer, day and city before the window over each customer's days, so a
+    customer holding a large share of orders brings at most one row per calendar day
+    and city to that window, bounded by the span of dates rather than by orders.
+    """
+    first = (orders.filter(F.col("order_id").isNotNull())
+             .groupBy("order_id")
+             .agg(F.min(F.struct("order_timestamp", "source_file", "order_date", "user_id",
+                                 "restaurant_city")).alias("_v")))
+    days = (first.filter(F.col("_v.user_id").isNotNull())
+            .select(F.col("_v.user_id").alias("user_id"), F.col("_v.order_date").alias("order_date"),
+                    city_after_last_comma("_v.restaurant_city").alias("city"))
+            .distinct())
+    later = (Window.partitionBy("user_id").orderBy(F.unix_date(F.col("order_date")))
+             .rangeBetween(1, within_days))
+    flagged = days.select(
+        "user_id", "city", month_start("order_date").alias("month"),
+        (F.count(F.lit(1)).over(later) > 0).alias("_repeat"))
+    per_customer = flagged.groupBy("month", "city", "user_id").agg(F.max("_repeat").alias("_repeat"))
+    agg = per_customer.groupBy("month", "city").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if("_repeat").alias("repeat_customers"))
+    return agg.select(
+        "month", "city", F.col("customers").cast("bigint").alias("customers"),
+        F.col("repeat_customers").cast("bigint").alias("repeat_customers"),
+        exact_ratio("repeat_customers", "customers", 4).alias("repeat_rate"),
+    )
+
+
+def restaurant_rating_vs_reviews(restaurants: DataFrame, reviews: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Per reviewed restaurant: its listing rating against mean review stars and mean label sentiment.
+
+    Repeated review rows count once. Each review contributes its latest label (see
+    ``latest_review_labels``), matched on the review id's decimal text. Reviews are
+    aggregated per restaurant before the listing join, so a restaurant holding a large
+    share of reviews reaches the join as one row. Each distinct cleaned listing (name,
+    city, rating) with the restaurant's id gives a row; an unlisted restaurant gives one
+    row with NULL listing values. ``avg_stars`` has 2 places, ``avg_sentiment`` 3,
+    ``negative_share`` (negative labels over labelled reviews) 4, and ``rating_gap`` is
+    mean stars minus the listing rating, exact before rounding to 2 places.
+    """
+    rv = reviews.select(id_text("review_id").alias("review_id"), "restaurant_id",
+                        F.col("rating").alias("_stars")).dropDuplicates()
+    labels = latest_review_labels(enriched).select(
+        "review_id", F.lit(True).alias("_labelled"), "sentiment_label",
+        F.col("sentiment_score").cast("decimal(20,10)").alias("_score"))
+    per_restaurant = rv.join(labels, "review_id", "left").groupBy("restaurant_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.sum("_stars").alias("_stars_sum"),
+        F.count("_stars").alias("_stars_n"),
+        F.count("_labelled").alias("labelled_reviews"),
+        F.sum("_score").alias("_score_sum"),
+        F.count("_score").alias("_score_n"),
+        F.count_if(F.col("sentiment_label") == "negative").alias("_negative"),
+    )
+    listings = clean_restaurants(restaurants).select(
+        "restaurant_id", "restaurant_name", "city", F.col("rating").alias("_listing_rating")).distinct()
+    joined = per_restaurant.join(listings, "restaurant_id", "left")
+    mean_stars = F.try_divide(F.col("_stars_sum").cast("decimal(20,0)"), F.col("_stars_n").cast("decimal(20,0)"))
+    return joined.select(
+        "restaurant_id", "restaurant_name", "city",
+        F.col("_listing_rating").cast("double").alias("listing_rating"),
+        F.col("reviews").cast("bigint").alias("reviews"),
+        exact_ratio("_stars_sum", "_stars_n", 2).alias("avg_stars"),
+        F.col("labelled_reviews").cast("bigint").alias("labelled_reviews"),
+        exact_ratio("_score_sum", "_score_n", 3, numerator_scale=10).alias("avg_sentiment"),
+        exact_ratio("_negative", "labelled_reviews", 4).alias("negative_share"),
+        F.round(mean_stars - F.col("_listing_rating"), 2).cast("double").alias("rating_gap"),
+    )

@@ -135,3 +135,56 @@ def incremental_missed_updates(orders: DataFrame) -> DataFrame:
     return joined.filter(
         F.col("in_fact").isNull() | ~F.col("merged_status").eqNullSafe(F.col("latest_status"))
     ).select("order_id", "merged_status", "latest_status", F.coalesce(F.col("in_fact"), F.lit(False)).alias("in_fact"))
+
+
+def lines_with_landing_file(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Order-line fact rows (each line stamped with every stored version of its order) plus ``_line_file``.
+
+    The line's own landing file is carried through the same inner join the line fact
+    uses, so an incremental load can replay line files in name order.
+    """
+    o = orders.select(
+        "order_id",
+        F.col("order_timestamp").alias("order_ts"),
+        "order_date",
+        F.col("restaurant_city").alias("city"),
+    )
+    i = items.select("order_item_id", "order_id", F.col("r_id").alias("restaurant_id"), "f_id", "price",
+                     "quantity", "line_amount", F.col("source_file").alias("_line_file"))
+    return i.join(o, "order_id", "inner").select(
+        "order_item_id", "order_id", "restaurant_id", "f_id", "order_ts", "order_date", "city", "price",
+        "quantity", "line_amount", "_line_file",
+    )
+
+
+def late_order_lines(items: DataFrame, orders: DataFrame, floor: str = "1900-01-01 00:00:00") -> DataFrame:
+    """Order lines that loading line files in name order with the high-water-mark merge never takes.
+
+    The line fact's incremental load takes a line only when its order's time is strictly
+    later than the latest order time already in the fact (the first file is taken
+    whole), so a line landing after newer orders were loaded is skipped for good, as is
+    a line whose order has no time. Every such line is reported once with its order,
+    the first line file holding it, the mark before that file and its order's latest
+    time. Lines without an order are not reported here: the line fact drops them
+    anyway (see ``orphan_order_items``).
+
+    Marks come from one row per file (``file_marks``); the per-line flags combine on
+    the map side, so a hot order or line costs one row per task.
+    """
+    stamped = lines_with_landing_file(items, orders).select("order_item_id", "order_id", "order_ts", "_line_file")
+    marks = file_marks(stamped, "order_ts", "_line_file").select("_line_file", "_mark", "_first_file")
+    floor_lit = F.lit(floor).cast(stamped.schema["order_ts"].dataType)
+    rows = stamped.filter(F.col("order_item_id").isNotNull()).join(marks, "_line_file")
+    taken = F.col("_first_file") | F.coalesce(F.col("order_ts") > F.coalesce(F.col("_mark"), floor_lit), F.lit(False))
+    per_line = rows.groupBy("order_item_id").agg(
+        F.max(taken).alias("_taken"),
+        F.min(F.struct("_line_file", "_mark", "order_id")).alias("_first"),
+        F.max("order_ts").alias("order_ts"),
+    )
+    return per_line.filter(~F.col("_taken")).select(
+        "order_item_id",
+        F.col("_first.order_id").alias("order_id"),
+        F.col("_first._line_file").alias("source_file"),
+        F.col("_first._mark").alias("high_water_mark"),
+        "order_ts",
+    )
