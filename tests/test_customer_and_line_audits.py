@@ -1,8 +1,8 @@
 """Repeat customers, listing rating against reviews, and lines the incremental line load skips.
 
 Each query is checked against its reference SQL at two scales and on the odd-rows
-tables, on hand-built rows with boundary cases, and (for the skipped lines) against a
-brute-force replay of the file-by-file load in plain Python.
+tables, on hand-built rows with boundary cases, and (for the skipped lines and the merged
+line fact) against a brute-force replay of the file-by-file load in plain Python.
 """
 
 from __future__ import annotations
@@ -136,7 +136,7 @@ def _sequential_line_load(stamped: pd.DataFrame):
                 best[k] = t
         fact.update(best)
         taken_ever.update(best)
-    return taken_ever, mark_before
+    return taken_ever, mark_before, fact
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
@@ -145,7 +145,7 @@ def test_late_order_lines_equal_sequential_load(spark, data_root, scale):
     if not os.path.isdir(tables):
         pytest.skip(f"no {scale} tables")
     stamped = _stamped_lines(spark, tables)
-    taken, mark_before = _sequential_line_load(stamped)
+    taken, mark_before, _fact = _sequential_line_load(stamped)
     stamped = stamped[stamped["order_item_id"].notna()]
     expected = {}
     for k, grp in stamped.groupby("order_item_id"):
@@ -186,3 +186,16 @@ def test_late_order_lines_hand_built(spark):
            for r in versions.late_order_lines(items, orders).collect()}
     assert got == {2: (101, "lines_2.csv", _t("2024-01-02"), _t("2024-01-01")),
                    3: (102, "lines_2.csv", _t("2024-01-02"), None)}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_incremental_line_fact_equals_sequential_load(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {scale} tables")
+    _taken, _marks, fact = _sequential_line_load(_stamped_lines(spark, tables))
+    fact = {k: t for k, t in fact.items() if k is not None and not pd.isna(k)}
+    got = {r.order_item_id: r.order_ts
+           for r in jobs.fact_order_items_incremental_merge(spark, tables).select("order_item_id", "order_ts")
+           .collect()}
+    assert got == fact
