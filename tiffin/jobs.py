@@ -449,3 +449,21 @@ def late_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tiffin.operators import versions
     return versions.late_order_lines(read_raw(spark, tables_dir, "order_items"),
                                      read_raw(spark, tables_dir, "food_orders"))
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly first-order cohorts and the share of each cohort ordering in every later month."""
+    from tiffin.operators import analytics
+    return analytics.customer_cohort_retention(read_raw(spark, tables_dir, "food_orders"))
+
+
+def city_top_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five restaurants with the highest delivered revenue in each city."""
+    return marts.city_top_restaurants(_fct(spark, tables_dir), read_raw(spark, tables_dir, "restaurants"))
+
+
+def order_line_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose counts or amounts disagree with their own order lines."""
+    from tiffin.operators import quality
+    return quality.order_line_reconciliation(read_raw(spark, tables_dir, "food_orders"),
+                                             read_raw(spark, tables_dir, "order_items"))

@@ -120,30 +120,40 @@ def menu_price_drift(items: DataFrame, menu: DataFrame) -> DataFrame:
     )
 
 
+def first_order_versions(orders: DataFrame) -> DataFrame:
+    """One row per non-NULL order id: customer, date and city of its first version.
+
+    The first version has the oldest timestamp (NULL oldest), then the earlier landing
+    file; remaining ties go to the smaller date, customer and city. A re-sent version
+    with a new status is therefore not a new order. Combined partially on the map
+    side, so an order id repeated in many rows reaches the reducer as one row per task.
+    """
+    return (orders.filter(F.col("order_id").isNotNull())
+            .groupBy("order_id")
+            .agg(F.min(F.struct("order_timestamp", "source_file", "order_date", "user_id",
+                                "restaurant_city")).alias("_v"))
+            .select("order_id", F.col("_v.user_id").alias("user_id"), F.col("_v.order_date").alias("order_date"),
+                    F.col("_v.restaurant_city").alias("restaurant_city")))
+
+
 def repeat_customer_rate(orders: DataFrame, within_days: int = 30) -> DataFrame:
     """Share of customers who order again within ``within_days`` days, per month and cleaned city.
 
-    Each order id counts once, as its first version (oldest timestamp, NULL oldest, then
-    landing file): a re-sent version with a new status is not a new order. An order on
-    day ``d`` repeats when the same customer orders on a later day at most
+    Each order id counts once, as its first version (``first_order_versions``). An
+    order on day ``d`` repeats when the same customer orders on a later day at most
     ``within_days`` days after ``d``, in any city. ``customers`` counts the distinct
     customers ordering in the month and city, ``repeat_customers`` those with at least
     one repeating order there, and ``repeat_rate`` is their ratio (4 places). Orders
     without a customer are left out. The last ``within_days`` days of data have less
     time to repeat, so their months read low.
 
-    Orders collapse to one row per order id (combined on the map side), then to one row
-    per customer, day and city before the window over each customer's days, so a
-    customer holding a large share of orders brings at most one row per calendar day
-    and city to that window, bounded by the span of dates rather than by orders.
+    Orders collapse to one row per order id, then to one row per customer, day and
+    city before the window over each customer's days, so a customer holding a large
+    share of orders brings at most one row per calendar day and city to that window,
+    bounded by the span of dates rather than by orders.
     """
-    first = (orders.filter(F.col("order_id").isNotNull())
-             .groupBy("order_id")
-             .agg(F.min(F.struct("order_timestamp", "source_file", "order_date", "user_id",
-                                 "restaurant_city")).alias("_v")))
-    days = (first.filter(F.col("_v.user_id").isNotNull())
-            .select(F.col("_v.user_id").alias("user_id"), F.col("_v.order_date").alias("order_date"),
-                    city_after_last_comma("_v.restaurant_city").alias("city"))
+    days = (first_order_versions(orders).filter(F.col("user_id").isNotNull())
+            .select("user_id", "order_date", city_after_last_comma("restaurant_city").alias("city"))
             .distinct())
     later = (Window.partitionBy("user_id").orderBy(F.unix_date(F.col("order_date")))
              .rangeBetween(1, within_days))
@@ -160,6 +170,35 @@ def repeat_customer_rate(orders: DataFrame, within_days: int = 30) -> DataFrame:
     )
 
 
+def customer_cohort_retention(orders: DataFrame) -> DataFrame:
+    """Monthly cohorts: of the customers whose first order fell in a month, how many order in each later month.
+
+    Each order id counts once, as its first version. ``cohort_month`` is the month of
+    a customer's first order, ``months_since`` the whole months from it to the active
+    month (0 for the cohort month itself), ``cohort_size`` the customers of the cohort,
+    ``active_customers`` those ordering in the active month and ``retention`` their
+    ratio (4 places). Months without any active customer of a cohort have no row.
+
+    Orders collapse to distinct (customer, month) rows before any window: the window
+    over a customer's months and the one over a cohort's rows are each bounded by the
+    number of months, whatever share of orders a customer holds.
+    """
+    active = (first_order_versions(orders).filter(F.col("user_id").isNotNull())
+              .select("user_id", month_start("order_date").alias("month"))
+              .distinct())
+    with_cohort = active.select(
+        "month", F.min("month").over(Window.partitionBy("user_id")).alias("cohort_month"))
+    agg = (with_cohort.select("cohort_month",
+                              F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+           .groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("active_customers")))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return agg.select(
+        "cohort_month", "months_since", size.cast("bigint").alias("cohort_size"),
+        F.col("active_customers").cast("bigint").alias("active_customers"),
+    ).select("*", exact_ratio("active_customers", "cohort_size", 4).alias("retention"))
+
+
 def restaurant_rating_vs_reviews(restaurants: DataFrame, reviews: DataFrame, enriched: DataFrame) -> DataFrame:
     """Per reviewed restaurant: its listing rating against mean review stars and mean label sentiment.
 

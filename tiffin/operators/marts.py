@@ -173,6 +173,30 @@ def top_restaurants(performance: DataFrame, n: int = 20) -> DataFrame:
     ).limit(n)
 
 
+def city_top_restaurants(fct: DataFrame, restaurants: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` restaurants with the highest delivered revenue in each cleaned order city.
+
+    Unlike the global top 20 cut before a city filter, every city gets its own
+    ranking. Ranks run 1..n without gaps; ties go to the smaller restaurant id (NULL
+    last). ``restaurant_name`` is the smallest listing name whose trimmed id is the
+    restaurant id's decimal text. The fact is aggregated per (city, restaurant) first,
+    so the window partitioned by city sees one row per restaurant of that city, however
+    many orders a hot city holds; names are joined to the ``n`` rows per city only.
+    """
+    delivered = F.col("order_status") == DELIVERED
+    per = (fct.select(city_after_last_comma("city").alias("city"), "restaurant_id", "order_status", "sales_amount")
+           .groupBy("city", "restaurant_id")
+           .agg(F.count(F.lit(1)).alias("orders"),
+                F.coalesce(F.sum(F.when(delivered, F.col("sales_amount"))), F.lit(0)).cast("bigint").alias("revenue")))
+    order = Window.partitionBy("city").orderBy(F.col("revenue").desc(), F.col("restaurant_id").asc_nulls_last())
+    ranked = per.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n)
+    names = (restaurants.select(F.trim("id").alias("_listing_id"), "name")
+             .groupBy("_listing_id").agg(F.min("name").alias("restaurant_name")))
+    joined = ranked.join(names, id_text(ranked["restaurant_id"]) == names["_listing_id"], "left")
+    return joined.select("city", F.col("rank").cast("int").alias("rank"), "restaurant_id", "restaurant_name",
+                         F.col("orders").cast("bigint").alias("orders"), "revenue")
+
+
 def summary_stats(reviews: DataFrame, restaurants: DataFrame, orders: DataFrame, users: DataFrame) -> DataFrame:
     """One row with the raw row counts of reviews, restaurants, orders and users.
 

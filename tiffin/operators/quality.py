@@ -169,3 +169,45 @@ def null_key_rows(tables: list[tuple[str, DataFrame, list[str]]]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionAll(p)
     return out
+
+
+def order_line_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Orders whose latest version disagrees with its own lines or whose amounts do not add up.
+
+    Per order id, the latest version (largest timestamp, NULL oldest, then the later
+    landing file; two distinct rows tied on both are ordered by their values so the
+    pick is repeatable) is compared with its distinct lines: ``items_count`` with the number of lines, ``sales_qty`` with their
+    units and ``subtotal`` with their summed line amounts (an order without lines has
+    0 of each). ``amounts_add_up`` tells whether ``subtotal - discount + delivery_fee +
+    gst`` equals ``sales_amount`` (NULL when a part is NULL). An order is reported when
+    any comparison fails; a NULL on one side counts as a difference, and an order whose
+    amounts cannot be checked is reported too.
+
+    Lines are aggregated per order before the join, and the latest version is one row
+    per order, so the join is one row to one row per order whatever an order's size.
+    """
+    values = ["items_count", "sales_qty", "subtotal", "discount", "delivery_fee", "gst", "sales_amount"]
+    latest = (orders.filter(F.col("order_id").isNotNull()).groupBy("order_id")
+              .agg(F.max(F.struct("order_timestamp", "source_file", *values)).alias("_v"))
+              .select("order_id", *[F.col(f"_v.{c}").alias(c) for c in values]))
+    lines = (items.filter(F.col("order_id").isNotNull())
+             .select("order_item_id", "order_id", "quantity", "line_amount").dropDuplicates())
+    per_order = lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum("quantity").alias("_units"),
+        F.sum("line_amount").alias("_amount"),
+    )
+    joined = latest.join(per_order, "order_id", "left")
+    has_lines = F.col("_lines").isNotNull()
+    line_count = F.coalesce(F.col("_lines"), F.lit(0)).cast("bigint")
+    line_units = F.when(has_lines, F.col("_units")).otherwise(F.lit(0)).cast("bigint")
+    line_amount = F.when(has_lines, F.col("_amount")).otherwise(F.lit(0)).cast("bigint")
+    adds_up = (F.col("subtotal") - F.col("discount") + F.col("delivery_fee") + F.col("gst")) == F.col("sales_amount")
+    compared = joined.select(
+        "order_id", "items_count", line_count.alias("line_count"), "sales_qty", line_units.alias("line_units"),
+        "subtotal", line_amount.alias("line_amount"), adds_up.alias("amounts_add_up"))
+    differs = (~F.col("items_count").eqNullSafe(F.col("line_count"))
+               | ~F.col("sales_qty").eqNullSafe(F.col("line_units"))
+               | ~F.col("subtotal").eqNullSafe(F.col("line_amount"))
+               | ~F.coalesce(F.col("amounts_add_up"), F.lit(False)))
+    return compared.filter(differs)
