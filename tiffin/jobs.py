@@ -194,9 +194,11 @@ def fact_order_items_incremental_merge(spark: SparkSession, tables_dir: str) ->
     lines later than the fact's latest order time are upserted by order_item_id.
     """
     from tiffin.operators import versions
-    stamped = versions.lines_with_landing_file(read_raw(spark, tables_dir, "order_items"),
-                                                read_raw(spark, tables_dir, "food_orders"))
-    merged = versions.replay_high_water_merge(stamped, key="order_item_id", ts_col="order_ts", file_col="_line_file")
+    items = read_raw(spark, tables_dir, "order_items")
+    orders = read_raw(spark, tables_dir, "food_orders")
+    stamped = versions.lines_with_landing_file(items, orders)
+    merged = versions.replay_high_water_merge(stamped, key="order_item_id", ts_col="order_ts", file_col="_line_file",
+                                              marks=versions.line_file_marks(items, orders))
     return replace_table(merged.drop("_line_file"), new_table_path(spark, "fact_order_items_incremental"))
 
 

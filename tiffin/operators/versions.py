@@ -85,7 +85,8 @@ def late_rows_per_file(orders: DataFrame) -> DataFrame:
 
 
 def replay_high_water_merge(rows: DataFrame, key: str = "order_id", ts_col: str = "order_timestamp",
-                            file_col: str = "source_file", floor: str = "1900-01-01 00:00:00") -> DataFrame:
+                            file_col: str = "source_file", floor: str = "1900-01-01 00:00:00",
+                            marks: DataFrame | None = None) -> DataFrame:
     """The table an in-order, file-by-file high-water-mark merge ends with, computed in one job.
 
     Loading files in name order into an initially empty table, taking the first file
@@ -94,11 +95,15 @@ def replay_high_water_merge(rows: DataFrame, key: str = "order_id", ts_col: str
     earlier files (a taken row always raises the mark to its own time, a skipped row is
     at or below it). So the taken rows are known per file from :func:`file_marks`, and
     the final row per key is the taken row of the latest file, latest timestamp first.
-    Returns the raw columns of the winning rows.
+    Returns the raw columns of the winning rows. ``marks`` may be given precomputed
+    (``file_col``, ``_mark``, ``_first_file``) when a cheaper input yields the same
+    per-file latest timestamps, as :func:`line_file_marks` does for order lines.
     """
     cols = rows.columns
     floor_lit = F.lit(floor).cast(rows.schema[ts_col].dataType)
-    marks = file_marks(rows, ts_col, file_col).select(file_col, "_mark", "_first_file")
+    if marks is None:
+        marks = file_marks(rows, ts_col, file_col)
+    marks = marks.select(file_col, "_mark", "_first_file")
     taken = rows.join(marks, file_col).filter(
         F.col("_first_file") | (F.col(ts_col) > F.coalesce(F.col("_mark"), floor_lit)))
     return (taken.filter(F.col(key).isNotNull())
@@ -157,6 +162,20 @@ def lines_with_landing_file(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def line_file_marks(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """``file_marks`` of the line fact's rows per line file, from far fewer rows than the stamped lines.
+
+    A line file's latest order time is the latest time of the orders its lines belong
+    to, so distinct (line file, order) pairs joined to each order's latest time give
+    the same per-file maxima as every stamped line: the shuffle carries about one row
+    per order instead of one per line and order version. Files whose lines have no
+    order are absent, as they are from the stamped lines.
+    """
+    pairs = items.select(F.col("source_file").alias("_line_file"), "order_id").distinct()
+    latest = orders.groupBy("order_id").agg(F.max("order_timestamp").alias("order_ts"))
+    return file_marks(pairs.join(latest, "order_id"), "order_ts", "_line_file")
+
+
 def late_order_lines(items: DataFrame, orders: DataFrame, floor: str = "1900-01-01 00:00:00") -> DataFrame:
     """Order lines that loading line files in name order with the high-water-mark merge never takes.
 
@@ -168,11 +187,11 @@ def late_order_lines(items: DataFrame, orders: DataFrame, floor: str = "1900-01-
     time. Lines without an order are not reported here: the line fact drops them
     anyway (see ``orphan_order_items``).
 
-    Marks come from one row per file (``file_marks``); the per-line flags combine on
-    the map side, so a hot order or line costs one row per task.
+    Marks come from one row per file (``line_file_marks``); the per-line flags combine
+    on the map side, so a hot order or line costs one row per task.
     """
     stamped = lines_with_landing_file(items, orders).select("order_item_id", "order_id", "order_ts", "_line_file")
-    marks = file_marks(stamped, "order_ts", "_line_file").select("_line_file", "_mark", "_first_file")
+    marks = line_file_marks(items, orders).select("_line_file", "_mark", "_first_file")
     floor_lit = F.lit(floor).cast(stamped.schema["order_ts"].dataType)
     rows = stamped.filter(F.col("order_item_id").isNotNull()).join(marks, "_line_file")
     taken = F.col("_first_file") | F.coalesce(F.col("order_ts") > F.coalesce(F.col("_mark"), floor_lit), F.lit(False))
