@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tiffin import jobs
@@ -12,7 +14,9 @@ JVM_ONLY = ["delivery_sla_approx", "top_restaurants", "summary_stats", "clean_re
             "order_status_changes", "late_rows_per_file", "incremental_missed_updates", "staging_quality_checks",
             "duplicate_key_values", "classify_reviews", "pending_reviews", "latest_review_labels",
             "label_value_checks", "distinct_customers_approx", "revenue_by_age_segment", "revenue_by_day_type",
-            "dish_sales", "city_delivery_speed", "orders_by_hour", "period_over_period", "revenue_series"]
+            "dish_sales", "city_delivery_speed", "orders_by_hour", "period_over_period", "revenue_series",
+            "repeat_customer_rate", "customer_cohort_retention", "restaurant_rating_vs_reviews", "late_order_lines",
+            "city_top_restaurants", "order_line_reconciliation"]
 
 
 def _plan(df) -> str:
@@ -38,3 +42,19 @@ def test_delivery_filter_reaches_the_scan(spark, sf0001):
     fct = warehouse.fct_orders(spark.read.parquet(f"{sf0001}/food_orders.parquet"))
     plan = _plan(marts.delivery_sla(fct))
     assert "PushedFilters: [IsNotNull(order_status), EqualTo(order_status,Delivered)]" in plan
+
+
+def test_cohort_and_repeat_scans_read_only_the_order_keys(spark, sf0001):
+    for name in ("repeat_customer_rate", "customer_cohort_retention"):
+        plan = _plan(getattr(jobs, name)(spark, sf0001))
+        assert plan.count("FileScan parquet") == 1, plan
+        scanned = re.search(r"FileScan parquet \[([^\]]*)\]", plan).group(1)
+        assert [c.split("#")[0] for c in scanned.split(",")] == [
+            "order_id", "order_timestamp", "order_date", "user_id", "restaurant_city", "source_file"], scanned
+
+
+def test_per_city_ranking_window_runs_on_the_aggregate(spark, sf0001):
+    """The ranking window is partitioned by city and fed by the per-(city, restaurant) aggregate."""
+    plan = _plan(jobs.city_top_restaurants(spark, sf0001))
+    window = plan[plan.index("Window"):]
+    assert "HashAggregate(keys=[city" in window and "SinglePartition" not in plan, plan
