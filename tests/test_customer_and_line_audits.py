@@ -199,3 +199,16 @@ def test_incremental_line_fact_equals_sequential_load(spark, data_root, scale):
            for r in jobs.fact_order_items_incremental_merge(spark, tables).select("order_item_id", "order_ts")
            .collect()}
     assert got == fact
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_line_file_marks_equal_marks_of_every_stamped_line(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {scale} tables")
+    items = spark.read.parquet(os.path.join(tables, "order_items.parquet"))
+    orders = spark.read.parquet(os.path.join(tables, "food_orders.parquet"))
+    cols = ["_line_file", "_mark", "_first_file"]
+    full = versions.file_marks(versions.lines_with_landing_file(items, orders), "order_ts", "_line_file")
+    cheap = versions.line_file_marks(items, orders)
+    assert sorted(full.select(cols).collect()) == sorted(cheap.select(cols).collect())
