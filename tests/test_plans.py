@@ -58,3 +58,12 @@ def test_per_city_ranking_window_runs_on_the_aggregate(spark, sf0001):
     plan = _plan(jobs.city_top_restaurants(spark, sf0001))
     window = plan[plan.index("Window"):]
     assert "HashAggregate(keys=[city" in window and "SinglePartition" not in plan, plan
+
+
+def test_staging_checks_scan_each_table_once(spark, sf0001):
+    """Unique and not-null checks of one table share one pass, so each raw table is scanned once."""
+    df = jobs.staging_quality_checks(spark, sf0001)
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    scanned = re.findall(r"/([a-z_]+)\.parquet\]", final)
+    assert sorted(scanned) == ["food_orders", "order_items", "restaurants", "reviews", "users"], final

@@ -53,15 +53,29 @@ class Check:
     values: tuple = ()
 
 
-def _key_failures(df: DataFrame, col: str) -> DataFrame:
-    """Unique and not-null failure counts of one column from a single grouping."""
-    g = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+def _key_failures(df: DataFrame, col: str, null_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Unique and not-null failure counts of ``col``, plus NULL rows of ``null_cols``, from one grouping.
+
+    The NULL rows of the other columns are counted per key group and summed, so the
+    table is scanned and shuffled once for all its key and presence checks.
+    """
+    g = df.groupBy(col).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_null{i}") for i, c in enumerate(null_cols)],
+    )
     return g.agg(
         F.count_if(F.col(col).isNotNull() & (F.col("_n") > 1)).alias("unique"),
         F.coalesce(F.sum(F.when(F.col(col).isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("not_null"),
+        *[F.coalesce(F.sum(f"_null{i}"), F.lit(0)).cast("bigint").alias(f"not_null{i}")
+          for i in range(len(null_cols))],
     )
 
 
+def _null_counts(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
+    """NULL rows of each of ``cols`` in one aggregation pass, as columns ``not_null0``, ``not_null1``, ..."""
+    return df.agg(*[F.count_if(F.col(c).isNull()).alias(f"not_null{i}") for i, c in enumerate(cols)])
+
+
 def _failures(check: Check) -> DataFrame:
     if check.kind == "relationship":
         return check_relationship(check.df, check.column_name, check.parent, check.parent_col).agg(
@@ -69,36 +83,59 @@ def _failures(check: Check) -> DataFrame:
     if check.kind == "accepted_values":
         return check_accepted_values(check.df, check.column_name, check.values).agg(
             F.count(F.lit(1)).alias("failures"))
-    if check.kind == "not_null":
-        return check.df.agg(F.count_if(F.col(check.column_name).isNull()).alias("failures"))
     raise ValueError(f"unknown check kind {check.kind!r}")
 
 
+def _rows(frame: DataFrame, wanted: list[tuple[str, str, str]]) -> DataFrame:
+    """Unpivot a one-row frame of counts into (check_name, column_name, failures) rows.
+
+    ``wanted`` lists (check kind, checked column, count column). Each frame is read
+    once, so the optimizer cannot prune it differently per report row and scan the
+    table again.
+    """
+    rows = F.array(*[F.struct(F.lit(kind).alias("check_name"), F.lit(col).alias("column_name"),
+                              F.col(src).cast("bigint").alias("failures")) for kind, col, src in wanted])
+    return frame.select(F.inline(rows))
+
+
 def quality_report(checks: list[Check]) -> DataFrame:
     """One row per check: check_name, table_name, column_name, failures, should_warn, should_error.
 
     ``failures`` counts distinct duplicated values (unique), NULL rows (not_null),
     orphan rows (relationship) or distinct unaccepted values (accepted_values).
+    Unique and not-null checks of one table share a single pass over it: the first
+    unique column's grouping also counts the NULLs of the table's other checked
+    columns, and a table with only not-null checks gets one aggregation. Rows come
+    table by table, then the other checks in their given order.
     """
+    tables: dict[str, DataFrame] = {}
+    wanted: dict[str, dict[tuple[str, str], None]] = {}
+    for c in checks:
+        if c.kind in ("unique", "not_null"):
+            tables.setdefault(c.table_name, c.df)
+            wanted.setdefault(c.table_name, {})[(c.kind, c.column_name)] = None
     parts = []
-    paired = {(c.table_name, c.column_name) for c in checks if c.kind == "unique"}
-    key_frames = {}
+    for table, df in tables.items():
+        pairs = list(wanted[table])
+        keys = list(dict.fromkeys(col for kind, col in pairs if kind == "unique"))
+        nulls = tuple(col for kind, col in pairs if kind == "not_null" and col not in keys)
+        for i, key in enumerate(keys):
+            extra = nulls if i == 0 else ()
+            rows = [(kind, key, kind) for kind in ("unique", "not_null") if (kind, key) in wanted[table]]
+            rows += [("not_null", c, f"not_null{j}") for j, c in enumerate(extra)]
+            parts.append((table, _rows(_key_failures(df, key, extra), rows)))
+        if nulls and not keys:
+            rows = [("not_null", c, f"not_null{j}") for j, c in enumerate(nulls)]
+            parts.append((table, _rows(_null_counts(df, nulls), rows)))
     for c in checks:
-        if c.kind == "unique" or (c.kind == "not_null" and (c.table_name, c.column_name) in paired):
-            k = (c.table_name, c.column_name)
-            if k not in key_frames:
-                key_frames[k] = _key_failures(c.df, c.column_name)
-            f = key_frames[k].select(F.col(c.kind).alias("failures"))
-        else:
-            f = _failures(c)
-        parts.append(f.select(
-            F.lit(c.kind).alias("check_name"),
-            F.lit(c.table_name).alias("table_name"),
-            F.lit(c.column_name).alias("column_name"),
-            F.col("failures").cast("bigint").alias("failures"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
+        if c.kind not in ("unique", "not_null"):
+            failures = _failures(c).select(F.lit(c.kind).alias("check_name"), F.lit(c.column_name).alias("column_name"),
+                                           F.col("failures").cast("bigint").alias("failures"))
+            parts.append((c.table_name, failures))
+    framed = [df.select("check_name", F.lit(table).alias("table_name"), "column_name", "failures")
+              for table, df in parts]
+    out = framed[0]
+    for p in framed[1:]:
         out = out.unionAll(p)
     return out.withColumn("should_warn", F.col("failures") > 0).withColumn("should_error", F.col("failures") > 0)
 
