@@ -67,20 +67,22 @@ def file_marks(rows: DataFrame, ts_col: str = "order_timestamp", file_col: str =
 
 
 def late_rows_per_file(orders: DataFrame) -> DataFrame:
-    """Per landing file, rows at or behind the high-water mark that an in-order incremental load skips."""
-    marks = file_marks(orders)
-    behind = (
-        orders.select("source_file", "order_timestamp")
-        .join(marks.select("source_file", "_mark"), "source_file")
-        .groupBy("source_file")
-        .agg(F.count_if(F.col("_mark").isNotNull()
-                        & (F.col("order_timestamp").isNull() | (F.col("order_timestamp") <= F.col("_mark"))))
-             .alias("behind_mark"))
-    )
-    return (marks.join(behind, "source_file")
-            .select("source_file", F.col("rows").cast("bigint").alias("rows"),
-                    F.col("behind_mark").cast("bigint").alias("behind_mark"),
-                    F.col("null_timestamp").cast("bigint").alias("null_timestamp"))
+    """Per landing file, rows at or behind the high-water mark that an in-order incremental load skips.
+
+    The rows are joined once to their file's mark (one row per file) and counted in a
+    single aggregation, so the table is read once for the marks and once for the counts.
+    """
+    marks = file_marks(orders).select("source_file", "_mark")
+    ts = F.col("order_timestamp")
+    behind = F.col("_mark").isNotNull() & (ts.isNull() | (ts <= F.col("_mark")))
+    counted = (orders.select("source_file", "order_timestamp")
+               .join(marks, "source_file")
+               .groupBy("source_file")
+               .agg(F.count(F.lit(1)).alias("rows"), F.count_if(behind).alias("behind_mark"),
+                    F.count_if(ts.isNull()).alias("null_timestamp")))
+    return (counted.select("source_file", F.col("rows").cast("bigint").alias("rows"),
+                           F.col("behind_mark").cast("bigint").alias("behind_mark"),
+                           F.col("null_timestamp").cast("bigint").alias("null_timestamp"))
             .orderBy("source_file"))
 
 
