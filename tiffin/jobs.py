@@ -469,3 +469,13 @@ def order_line_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
     from tiffin.operators import quality
     return quality.order_line_reconciliation(read_raw(spark, tables_dir, "food_orders"),
                                              read_raw(spark, tables_dir, "order_items"))
+
+
+def restaurant_sla_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per restaurant, delivered orders slower than the p90 of their city and hour."""
+    return marts.restaurant_sla_breaches(_fct(spark, tables_dir))
+
+
+def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly orders, cancel rate, GMV and order share per payment method."""
+    return marts.payment_method_mix(_fct(spark, tables_dir))

@@ -121,6 +121,58 @@ def delivery_sla_approx(fct: DataFrame, accuracy: int = 10000) -> DataFrame:
     return city_hour_delivery(fct, exact=False, accuracy=accuracy).orderBy("city", "order_hour")
 
 
+def restaurant_sla_breaches(fct: DataFrame) -> DataFrame:
+    """Per restaurant: delivered orders slower than the published 90th percentile of their city and hour.
+
+    The threshold is the delivery mart's exact p90 (rounded to 1 place) of the order's
+    cleaned city and hour, computed over every city. ``breaches`` counts delivered
+    orders with more delivery minutes than that; ``breach_rate`` is breaches over
+    delivered orders (4 places). Delivered orders without minutes count as delivered
+    but never breach.
+
+    The thresholds are one row per city and hour, so joining them back to the delivered
+    orders is a join against a small aggregate that adaptive execution broadcasts; a
+    city holding a large share of orders never becomes one window partition.
+    """
+    thresholds = city_hour_delivery(fct, exact=True).select("city", "order_hour", "p90")
+    delivered = fct.filter(F.col("order_status") == DELIVERED).select(
+        "restaurant_id", city_after_last_comma("city").alias("city"), F.hour("order_timestamp").alias("order_hour"),
+        "delivery_time_min")
+    joined = delivered.join(thresholds, (delivered["city"].eqNullSafe(thresholds["city"]))
+                            & (delivered["order_hour"].eqNullSafe(thresholds["order_hour"])), "left")
+    per = joined.groupBy("restaurant_id").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.count_if(F.col("delivery_time_min") > F.col("p90")).alias("breaches"),
+    )
+    return per.select("restaurant_id", F.col("delivered_orders").cast("bigint").alias("delivered_orders"),
+                      F.col("breaches").cast("bigint").alias("breaches"),
+                      exact_ratio("breaches", "delivered_orders", 4).alias("breach_rate"))
+
+
+def payment_method_mix(fct: DataFrame) -> DataFrame:
+    """Per month and payment method: orders, delivered orders, cancel rate, GMV and share of the month's orders.
+
+    ``cancel_rate`` and ``order_share`` have 4 places; ``gmv`` sums delivered sales. The
+    month total is a window over the aggregated rows, partitioned by month, so it sees
+    one row per payment method.
+    """
+    status = F.col("order_status")
+    agg = (fct.select(month_start("order_date").alias("month"), "payment_method", "order_status", "sales_amount")
+           .groupBy("month", "payment_method")
+           .agg(F.count(F.lit(1)).alias("orders"),
+                F.count_if(status == DELIVERED).alias("delivered_orders"),
+                F.count_if(status == CANCELLED).alias("_cancelled"),
+                F.coalesce(F.sum(F.when(status == DELIVERED, F.col("sales_amount"))), F.lit(0)).cast("bigint")
+                .alias("gmv")))
+    month_orders = F.sum("orders").over(Window.partitionBy("month"))
+    return agg.select(
+        "month", "payment_method", F.col("orders").cast("bigint").alias("orders"),
+        F.col("delivered_orders").cast("bigint").alias("delivered_orders"),
+        exact_ratio("_cancelled", "orders", 4).alias("cancel_rate"), "gmv",
+        exact_ratio(F.col("orders"), month_orders, 4).alias("order_share"),
+    )
+
+
 def restaurant_performance(fct: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Orders, delivered revenue, mean rating and mean delivery time per restaurant, with its listing.
 
