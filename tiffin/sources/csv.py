@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tiffin.sources.store import new_table_path, path_exists, remove_own_path
+from tiffin.sources.store import data_files, new_table_path, path_exists, remove_own_path
 from tiffin.sources.tables import RAW_TABLES
 
 #: Tables whose free text may hold quoted newlines; their files are read whole
 #: (``multiLine``), which makes one file one task, so only they pay for it.
 FREE_TEXT_TABLES = ("reviews",)
+#: Bytes of leading files that column types are inferred from.
+SAMPLE_BYTES = 256 * 1024 * 1024
 
 
 def csv_reader(spark: SparkSession, multi_line: bool = False):
@@ -24,29 +26,56 @@ def csv_reader(spark: SparkSession, multi_line: bool = False):
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
 
 
+def sample_files(spark: SparkSession, src: str, sample_bytes: int) -> list[str]:
+    """Data files of ``src`` in name order, cut after the first ones reaching ``sample_bytes`` (at least one)."""
+    picked, total = [], 0
+    for path, size in data_files(spark, src):
+        picked.append(path)
+        total += size
+        if total >= sample_bytes:
+            break
+    return picked or [src]
+
+
+def infer_csv_schema(spark: SparkSession, src: str, multi_line: bool = False,
+                     sample_bytes: int = SAMPLE_BYTES) -> StructType:
+    """Column types inferred from the first files of ``src`` up to ``sample_bytes``, not from all of it.
+
+    Inference parses every sampled value, so bounding the sample keeps it from being
+    a second full pass over a large table. Values outside the sample that do not fit
+    are caught by the typed load that follows (see :func:`read_csv_with_fallback`).
+    """
+    return (csv_reader(spark, multi_line).option("inferSchema", True)
+            .csv(sample_files(spark, src, sample_bytes)).schema)
+
+
 def load_raw_tables(spark: SparkSession, csv_dir: str, target_dir: str, tables=RAW_TABLES,
-                    free_text_tables=FREE_TEXT_TABLES) -> DataFrame:
+                    free_text_tables=FREE_TEXT_TABLES, sample_bytes: int = SAMPLE_BYTES) -> DataFrame:
     """Reload each raw table whole from ``<csv_dir>/<table>.csv`` into ``<target_dir>/<table>``.
 
-    Column types are inferred from the whole file, widening to text where values do
-    not fit one type. A missing file is skipped and reported by its absence. Returns
-    one row per loaded table: ``table_name, row_count`` counted from the stored rows.
+    Column types are inferred from the table's first files up to ``sample_bytes``
+    (all of it when smaller), widening to text where sampled values do not fit one
+    type. The whole table is then loaded with those types; if any value elsewhere does
+    not fit, the table is reloaded with every column as text. A missing file is
+    skipped and reported by its absence. Returns one row per loaded table:
+    ``table_name, row_count`` counted from the stored rows.
     """
     counts = []
     for name in tables:
         src = f"{csv_dir.rstrip('/')}/{name}.csv"
         if not path_exists(spark, src):
             continue
-        df = csv_reader(spark, multi_line=name in free_text_tables).option("inferSchema", True).csv(src)
+        multi_line = name in free_text_tables
+        schema = infer_csv_schema(spark, src, multi_line, sample_bytes)
         dst = f"{target_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(dst)
-        counts.append((name, spark.read.parquet(dst).count()))
+        stored = read_csv_with_fallback(spark, src, schema, dst, multi_line=multi_line)
+        counts.append((name, stored.count()))
     schema = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
     return spark.createDataFrame(counts, schema)
 
 
 def read_csv_with_fallback(spark: SparkSession, path: str, schema: StructType,
-                           target_path: str | None = None) -> DataFrame:
+                           target_path: str | None = None, multi_line: bool = False) -> DataFrame:
     """Load a header CSV with a declared schema; if any value does not fit, load every column as text.
 
     The typed attempt parses in ``FAILFAST`` mode while writing to ``target_path`` (a
@@ -55,14 +84,14 @@ def read_csv_with_fallback(spark: SparkSession, path: str, schema: StructType,
     """
     target_path = target_path or new_table_path(spark, "csv-load")
     try:
-        csv_reader(spark).schema(schema).option("mode", "FAILFAST").csv(path) \
+        csv_reader(spark, multi_line).schema(schema).option("mode", "FAILFAST").csv(path) \
             .write.mode("overwrite").parquet(target_path)
         return spark.read.parquet(target_path)
     except Exception as exc:
         if "MALFORMED" not in str(exc).upper():
             raise
     remove_own_path(spark, target_path)
-    header = csv_reader(spark).csv(path).columns
+    header = csv_reader(spark, multi_line).csv(sample_files(spark, path, 1)).columns
     text_schema = StructType([StructField(c, StringType()) for c in header])
-    csv_reader(spark).schema(text_schema).csv(path).write.mode("overwrite").parquet(target_path)
+    csv_reader(spark, multi_line).schema(text_schema).csv(path).write.mode("overwrite").parquet(target_path)
     return spark.read.parquet(target_path)

@@ -80,6 +80,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """(path, bytes) of the data files at ``path``: the file itself, or a folder's files in name order.
+
+    Names starting with ``_`` or ``.`` (commit markers, checksums) are skipped.
+    """
+    fs, hpath = _fs_path(spark, path)
+    status = fs.getFileStatus(hpath)
+    if status.isFile():
+        return [(path, int(status.getLen()))]
+    files = [f for f in fs.listStatus(hpath)
+             if f.isFile() and not f.getPath().getName().startswith(("_", "."))]
+    files.sort(key=lambda f: f.getPath().getName())
+    return [(f.getPath().toString(), int(f.getLen())) for f in files]
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created itself (staging output), through the Hadoop file system."""
     fs, hpath = _fs_path(spark, path)
