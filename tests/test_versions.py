@@ -147,3 +147,22 @@ def test_merge_moves_key_keeps_partition_and_null_overwrites(spark, tmp_path):
     assert rows[1].order_date == dt.date(2024, 2, 1) and rows[1].customer_rating is None and rows[1].promo_code == "X"
     assert rows[2].customer_rating == 4 and rows[2].promo_code is None
     assert spark.read.parquet(path).filter("order_id = 1").select("fact_month").first()[0] == "2024-01"
+
+
+def test_small_delta_finds_partitions_without_shuffling_the_key_index(spark, tmp_path):
+    path = str(tmp_path / "fact")
+    t = spark.createDataFrame([(k, dt.date(2024, 1 + k % 3, 5), k) for k in range(1, 61)],
+                              "order_id bigint, order_date date, v bigint")
+    incremental.upsert_into_table(spark, path, t, "order_id", "order_date")
+    stored = spark.read.parquet(path)
+    delta = spark.createDataFrame([(5, dt.date(2024, 9, 1), 0), (99, dt.date(2024, 9, 1), 0)],
+                                  "order_id bigint, order_date date, v bigint")
+    small = incremental.stored_partitions_of(stored, delta, "order_id", delta_keys=2)
+    plan = small._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    assert "Exchange hashpartitioning(_k" not in plan, plan
+    big = incremental.stored_partitions_of(stored, delta, "order_id", delta_keys=None)
+    assert sorted(tuple(r) for r in small.collect()) == sorted(tuple(r) for r in big.collect()) == [(5, "2024-03")]
+    incremental.upsert_into_table(spark, path, delta, "order_id", "order_date", delta_keys=2)
+    after = {r.order_id: (r.fact_month, r.v) for r in spark.read.parquet(path).collect()}
+    assert after[5] == ("2024-03", 0) and after[99] == ("2024-09", 0) and len(after) == 61

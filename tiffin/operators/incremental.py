@@ -72,21 +72,44 @@ def read_fact(spark: SparkSession, path: str, first_columns: tuple[str, ...] = (
     return df.select(*[c for c in first_columns if c in df.columns], *rest)
 
 
+#: Largest number of delta keys broadcast to look up their stored partitions.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def stored_partitions_of(stored: DataFrame, delta: DataFrame, key: str, delta_keys: int | None = None,
+                         max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """``_k, _part``: the stored partition of every delta key already in the fact.
+
+    When the delta is known to hold at most ``max_broadcast_keys`` keys, its keys are
+    broadcast and the fact's key column streams past them in a semi join, so the key
+    index is read but never shuffled; the result has at most one row per delta key.
+    Otherwise (a large or uncounted delta) the index and the delta keys are joined by
+    a shuffle.
+    """
+    index = stored.select(F.col(key).alias("_k"), F.col(PARTITION_COL).alias("_part"))
+    keys = delta.select(F.col(key).alias("_k"))
+    if delta_keys is not None and delta_keys <= max_broadcast_keys:
+        return index.join(F.broadcast(keys), "_k", "left_semi")
+    return index.join(keys.distinct(), "_k", "left_semi")
+
+
 def upsert_into_table(spark: SparkSession, path: str, delta: DataFrame, key: str, month_col: str,
-                      newer_by: list[str] | None = None) -> None:
+                      newer_by: list[str] | None = None, delta_keys: int | None = None) -> None:
     """Upsert ``delta`` (one row per key) into the stored fact at ``path``.
 
     ``month_col`` (a date column) places new keys in their ``fact_month`` partition.
     With ``newer_by``, a stored row is replaced only by a delta row whose ``newer_by``
     columns order after its own (for streams whose batches arrive out of order);
-    otherwise every delta row wins.
+    otherwise every delta row wins. ``delta_keys``, the number of delta rows when the
+    caller has counted them, lets a small delta find its keys' partitions without
+    shuffling the fact's key index (see :func:`stored_partitions_of`).
     """
     stored = read_stored(spark, path, merge_schema=True)
     if stored is None:
         first = delta.withColumn(PARTITION_COL, F.date_format(F.col(month_col), "yyyy-MM"))
         first.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(path)
         return
-    index = stored.select(F.col(key).alias("_k"), F.col(PARTITION_COL).alias("_part"))
+    index = stored_partitions_of(stored, delta, key, delta_keys)
     placed = (delta.join(index, delta[key] == index["_k"], "left")
               .withColumn(PARTITION_COL, F.coalesce(F.col("_part"),
                                                     F.date_format(F.col(month_col), "yyyy-MM")))
@@ -119,7 +142,7 @@ def incremental_merge_into_table(spark: SparkSession, path: str, source: DataFra
     try:
         n = delta.count()
         if n:
-            upsert_into_table(spark, path, delta, key, month_col)
+            upsert_into_table(spark, path, delta, key, month_col, delta_keys=n)
     finally:
         delta.unpersist()
     return n

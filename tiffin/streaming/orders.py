@@ -17,11 +17,18 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, fact_path: str) -> None:
 
     The latest version within the batch is found first; it replaces the stored row
     only when its (timestamp, landing file) is later, so late rows, out-of-order
-    files and replays all end in the same table.
+    files and replays all end in the same table. The batch's rows are counted once
+    (kept in memory for the merge), so a small batch looks up its keys' partitions
+    with a broadcast instead of shuffling the fact's key index.
     """
     latest = versions.latest_order_versions(batch).withColumnRenamed("source_file", "_version_file")
-    rows = warehouse.fct_orders(latest)
-    incremental.upsert_into_table(spark, fact_path, rows, "order_id", "order_date", newer_by=VERSION_COLS)
+    rows = warehouse.fct_orders(latest).persist()
+    try:
+        n = rows.count()
+        incremental.upsert_into_table(spark, fact_path, rows, "order_id", "order_date", newer_by=VERSION_COLS,
+                                      delta_keys=n)
+    finally:
+        rows.unpersist()
 
 
 def start_orders_upsert(spark: SparkSession, orders_stream: DataFrame, fact_path: str, checkpoint_path: str,
