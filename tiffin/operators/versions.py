@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffin.operators.warehouse import fact_order_items
+
 
 def version_key(ts_col: str = "order_timestamp", file_col: str = "source_file"):
     """Ordering of versions: by timestamp (NULL oldest), then by landing file name."""
@@ -147,21 +149,10 @@ def incremental_missed_updates(orders: DataFrame) -> DataFrame:
 def lines_with_landing_file(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Order-line fact rows (each line stamped with every stored version of its order) plus ``_line_file``.
 
-    The line's own landing file is carried through the same inner join the line fact
-    uses, so an incremental load can replay line files in name order.
+    The line's own landing file is carried through the line fact's join, so an
+    incremental load can replay line files in name order.
     """
-    o = orders.select(
-        "order_id",
-        F.col("order_timestamp").alias("order_ts"),
-        "order_date",
-        F.col("restaurant_city").alias("city"),
-    )
-    i = items.select("order_item_id", "order_id", F.col("r_id").alias("restaurant_id"), "f_id", "price",
-                     "quantity", "line_amount", F.col("source_file").alias("_line_file"))
-    return i.join(o, "order_id", "inner").select(
-        "order_item_id", "order_id", "restaurant_id", "f_id", "order_ts", "order_date", "city", "price",
-        "quantity", "line_amount", "_line_file",
-    )
+    return fact_order_items(items, orders, line_file_col="_line_file")
 
 
 def line_file_marks(items: DataFrame, orders: DataFrame) -> DataFrame:

@@ -135,11 +135,12 @@ def fct_orders(orders: DataFrame) -> DataFrame:
     return orders.select(*base, *extra)
 
 
-def fact_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
+def fact_order_items(items: DataFrame, orders: DataFrame, line_file_col: str | None = None) -> DataFrame:
     """Order-line fact: each line stamped with its order's time, date and city.
 
     An inner equi-join on ``order_id``: orphan lines vanish, and a line joins every
-    stored version of its order. ``restaurant_id`` is the line's own ``r_id``.
+    stored version of its order. ``restaurant_id`` is the line's own ``r_id``. With
+    ``line_file_col``, the line's landing file is kept last under that name.
     """
     o = orders.select(
         "order_id",
@@ -147,11 +148,12 @@ def fact_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
         "order_date",
         F.col("restaurant_city").alias("city"),
     )
+    extra = [F.col("source_file").alias(line_file_col)] if line_file_col else []
     i = items.select("order_item_id", "order_id", F.col("r_id").alias("restaurant_id"), "f_id", "price",
-                     "quantity", "line_amount")
+                     "quantity", "line_amount", *extra)
     return i.join(o, "order_id", "inner").select(
         "order_item_id", "order_id", "restaurant_id", "f_id", "order_ts", "order_date", "city", "price",
-        "quantity", "line_amount",
+        "quantity", "line_amount", *([line_file_col] if line_file_col else []),
     )
 
 
