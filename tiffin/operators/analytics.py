@@ -1,7 +1,10 @@
-"""Further analytics over the order fact: approximate distinct customers, segments, day types, dishes.
+"""Further analytics: approximate distinct customers, segments, day types, dishes, menu prices,
+repeat customers, first-order cohorts, and listing ratings against reviews.
 
 Each query aggregates the large side first and joins dimensions to the small
-aggregate, so a hot customer or restaurant reaches a join as one row.
+aggregate, so a hot customer or restaurant reaches a join as one row. Windows run
+only over rows already reduced to one per customer and day or month, so their
+partitions are bounded by the calendar, not by the number of orders.
 """
 
 from __future__ import annotations
