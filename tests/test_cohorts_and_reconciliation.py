@@ -1,4 +1,4 @@
-"""Cohort retention, per-city top restaurants and the order-to-lines reconciliation.
+"""Cohort retention, first-90-day value, per-city top restaurants and the order-to-lines reconciliation.
 
 Each query is checked against its reference SQL at two scales and on the odd-rows
 tables, and on hand-built rows with boundary cases.
@@ -15,7 +15,8 @@ from tests.oracle import assert_same_rows
 from tiffin import jobs
 from tiffin.operators import analytics, marts, quality, reference_sql
 
-QUERIES = ["customer_cohort_retention", "city_top_restaurants", "order_line_reconciliation"]
+QUERIES = ["customer_cohort_retention", "city_top_restaurants", "order_line_reconciliation",
+           "customer_first_90_days_value"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
@@ -99,3 +100,21 @@ def test_order_line_reconciliation_cases(spark):
         5: (1, 1, 1, 1, 30, 30, False),
         6: (1, 1, 1, 1, 30, 30, None),
     }
+
+
+def test_first_90_days_value_window_and_final_status(spark):
+    schema = ("order_id bigint, order_timestamp timestamp_ntz, source_file string, user_id bigint, order_date date, "
+              "order_status string, sales_amount bigint")
+    orders = spark.createDataFrame(
+        [(1, _t("2024-01-01"), "f1", 1, _d("2024-01-01"), "Delivered", 100),
+         (2, _t("2024-03-30"), "f2", 1, _d("2024-03-30"), "Delivered", 50),    # day 89: inside the window
+         (3, _t("2024-03-31"), "f2", 1, _d("2024-03-31"), "Delivered", 70),    # day 90: outside
+         (5, _t("2024-01-10"), "f1", 1, _d("2024-01-10"), "Delivered", 40),
+         (5, _t("2024-01-11"), "f2", 1, _d("2024-01-10"), "Refunded", 40),     # final status: not delivered
+         (6, _t("2024-01-15"), "f1", 2, _d("2024-01-15"), "Cancelled", 30),    # a customer with nothing delivered
+         (7, _t("2024-02-01"), "f1", 3, _d("2024-02-01"), "Delivered", 10),
+         (8, _t("2024-02-02"), "f1", None, _d("2024-02-02"), "Delivered", 99)],  # no customer: left out
+        schema)
+    got = {r.first_order_month: (r.customers, r.gmv, r.avg_gmv)
+           for r in analytics.customer_first_90_days_value(orders).collect()}
+    assert got == {_d("2024-01-01"): (2, 150, 75.0), _d("2024-02-01"): (1, 10, 10.0)}

@@ -1,4 +1,4 @@
-"""Per-restaurant delivery breaches of the hourly p90 and the monthly payment-method mix."""
+"""Per-restaurant delivery breaches of the hourly p90, the monthly payment-method mix and the demand heatmap."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from tests.oracle import assert_same_rows
 from tiffin import jobs
 from tiffin.operators import marts, reference_sql
 
-QUERIES = ["restaurant_sla_breaches", "payment_method_mix"]
+QUERIES = ["restaurant_sla_breaches", "payment_method_mix", "hourly_demand_heatmap"]
 FCT_SCHEMA = ("restaurant_id bigint, city string, order_timestamp timestamp_ntz, order_date date, "
               "order_status string, delivery_time_min bigint, payment_method string, sales_amount bigint")
 
@@ -60,3 +60,16 @@ def test_payment_mix_shares_and_null_method(spark):
         (jan, None): (1, 1, 0.0, 70, 0.3333),
         (feb, "Card"): (1, 0, 0.0, 0, 1.0),
     }
+
+
+def test_heatmap_days_hours_and_missing_times(spark):
+    rows = [
+        _row(1, "Loc,X", 10, "Delivered", 10, day="2024-01-01"),   # a Monday
+        _row(1, "X", 10, "Cancelled", 10, day="2024-01-01"),
+        _row(1, "X", 23, "Delivered", 10, day="2024-01-07"),       # a Sunday
+        _row(1, "X", None, "Delivered", 10),                       # no order time
+    ]
+    fct = spark.createDataFrame(rows, FCT_SCHEMA)
+    got = {(r.city, r.day_of_week, r.order_hour): (r.orders, r.delivered_orders, r.city_share)
+           for r in marts.hourly_demand_heatmap(fct).collect()}
+    assert got == {("X", 1, 10): (2, 1, 0.5), ("X", 7, 23): (1, 1, 0.25), ("X", None, None): (1, 1, 0.25)}

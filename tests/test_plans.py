@@ -16,7 +16,8 @@ JVM_ONLY = ["delivery_sla_approx", "top_restaurants", "summary_stats", "clean_re
             "label_value_checks", "distinct_customers_approx", "revenue_by_age_segment", "revenue_by_day_type",
             "dish_sales", "city_delivery_speed", "orders_by_hour", "period_over_period", "revenue_series",
             "repeat_customer_rate", "customer_cohort_retention", "restaurant_rating_vs_reviews", "late_order_lines",
-            "city_top_restaurants", "order_line_reconciliation", "restaurant_sla_breaches", "payment_method_mix"]
+            "city_top_restaurants", "order_line_reconciliation", "restaurant_sla_breaches", "payment_method_mix",
+            "hourly_demand_heatmap", "customer_first_90_days_value"]
 
 
 def _plan(df) -> str:

@@ -479,3 +479,14 @@ def restaurant_sla_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly orders, cancel rate, GMV and order share per payment method."""
     return marts.payment_method_mix(_fct(spark, tables_dir))
+
+
+def hourly_demand_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per city, day of week and hour of day."""
+    return marts.hourly_demand_heatmap(_fct(spark, tables_dir))
+
+
+def customer_first_90_days_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered GMV per customer in the 90 days from their first order, by first-order month."""
+    from tiffin.operators import analytics
+    return analytics.customer_first_90_days_value(read_raw(spark, tables_dir, "food_orders"))

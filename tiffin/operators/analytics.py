@@ -242,3 +242,37 @@ def restaurant_rating_vs_reviews(restaurants: DataFrame, reviews: DataFrame, enr
         exact_ratio("_negative", "labelled_reviews", 4).alias("negative_share"),
         F.round(mean_stars - F.col("_listing_rating"), 2).cast("double").alias("rating_gap"),
     )
+
+
+def customer_first_90_days_value(orders: DataFrame, days: int = 90) -> DataFrame:
+    """Delivered GMV per customer in the ``days`` days from their first order, by first-order month.
+
+    Each order id counts once, as its latest version (largest timestamp, NULL oldest,
+    then the later landing file; remaining ties go to the larger values), so its final
+    status and amount decide its value. A customer's first order date is the earliest
+    ``order_date`` of their orders; orders dated before first date + ``days`` count.
+    Per first-order month: ``customers``, ``gmv`` (delivered sales in those windows) and
+    ``avg_gmv`` per customer (2 places). Customers whose first order is less than
+    ``days`` before the end of the data have shorter windows, so the latest months
+    read low. Orders without a customer are left out.
+
+    Orders reduce to one row per order id and then to one row per customer and day
+    before the window that finds each customer's first day, so that window holds at
+    most one row per calendar day whatever share of orders a customer has.
+    """
+    latest = (orders.filter(F.col("order_id").isNotNull()).groupBy("order_id")
+              .agg(F.max(F.struct("order_timestamp", "source_file", "order_status", "sales_amount", "user_id",
+                                  "order_date")).alias("_v"))
+              .select(F.col("_v.user_id").alias("user_id"), F.col("_v.order_date").alias("order_date"),
+                      F.col("_v.order_status").alias("order_status"), F.col("_v.sales_amount").alias("sales_amount")))
+    per_day = (latest.filter(F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
+               .groupBy("user_id", "order_date")
+               .agg(F.sum(F.when(F.col("order_status") == DELIVERED, F.col("sales_amount"))).alias("_gmv")))
+    first = per_day.select("*", F.min("order_date").over(Window.partitionBy("user_id")).alias("_first"))
+    per_customer = (first.filter(F.col("order_date") < F.date_add(F.col("_first"), days))
+                    .groupBy("user_id", "_first")
+                    .agg(F.coalesce(F.sum("_gmv"), F.lit(0)).alias("_gmv")))
+    agg = per_customer.groupBy(month_start("_first").alias("first_order_month")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("_gmv").alias("gmv"))
+    return agg.select("first_order_month", F.col("customers").cast("bigint").alias("customers"),
+                      F.col("gmv").cast("bigint").alias("gmv"), exact_ratio("gmv", "customers", 2).alias("avg_gmv"))

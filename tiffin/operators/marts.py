@@ -173,6 +173,28 @@ def payment_method_mix(fct: DataFrame) -> DataFrame:
     )
 
 
+def hourly_demand_heatmap(fct: DataFrame) -> DataFrame:
+    """Orders per cleaned city, day of week (1 = Monday .. 7 = Sunday) and hour of the order time.
+
+    ``delivered_orders`` counts status ``Delivered``; ``city_share`` is the cell's share
+    of the city's orders (4 places). Orders without a time fall in the NULL day and
+    hour. The city total is a window over the aggregated cells, at most 7 x 24 (plus
+    the NULL cell) per city.
+    """
+    ts = F.col("order_timestamp")
+    cells = (fct.select(city_after_last_comma("city").alias("city"),
+                        (F.weekday(ts) + 1).alias("day_of_week"), F.hour(ts).alias("order_hour"), "order_status")
+             .groupBy("city", "day_of_week", "order_hour")
+             .agg(F.count(F.lit(1)).alias("orders"),
+                  F.count_if(F.col("order_status") == DELIVERED).alias("delivered_orders")))
+    city_orders = F.sum("orders").over(Window.partitionBy("city"))
+    return cells.select(
+        "city", F.col("day_of_week").cast("int").alias("day_of_week"), F.col("order_hour").cast("int").alias("order_hour"),
+        F.col("orders").cast("bigint").alias("orders"), F.col("delivered_orders").cast("bigint").alias("delivered_orders"),
+        exact_ratio(F.col("orders"), city_orders, 4).alias("city_share"),
+    )
+
+
 def restaurant_performance(fct: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Orders, delivered revenue, mean rating and mean delivery time per restaurant, with its listing.
 
