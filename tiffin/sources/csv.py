@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tiffin.sources.store import data_files, new_table_path, path_exists, remove_own_path
+from tiffin.sources.store import data_files, new_table_path, path_exists
 from tiffin.sources.tables import RAW_TABLES
 
 #: Tables whose free text may hold quoted newlines; their files are read whole
@@ -80,7 +80,8 @@ def read_csv_with_fallback(spark: SparkSession, path: str, schema: StructType,
 
     The typed attempt parses in ``FAILFAST`` mode while writing to ``target_path`` (a
     fresh folder by default), so a single bad value anywhere fails it; the fallback
-    keeps every row with the exact field text, named by the file's header.
+    overwrites whatever the failed attempt left there and keeps every row with the
+    exact field text, named by the file's header.
     """
     target_path = target_path or new_table_path(spark, "csv-load")
     try:
@@ -90,7 +91,6 @@ def read_csv_with_fallback(spark: SparkSession, path: str, schema: StructType,
     except Exception as exc:
         if "MALFORMED" not in str(exc).upper():
             raise
-    remove_own_path(spark, target_path)
     header = csv_reader(spark, multi_line).csv(sample_files(spark, path, 1)).columns
     text_schema = StructType([StructField(c, StringType()) for c in header])
     csv_reader(spark, multi_line).schema(text_schema).csv(path).write.mode("overwrite").parquet(target_path)
