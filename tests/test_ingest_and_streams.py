@@ -69,3 +69,32 @@ def test_running_city_revenue_equals_the_batch_aggregate(spark, scratch_dir):
         "restaurant_city", "city")
     want = sorted(tuple(r) for r in marts.city_month_revenue(fct).collect())
     assert got == want
+
+
+RAW_ORDER_SCHEMA = (
+    "order_id bigint, order_timestamp timestamp_ntz, order_date date, user_id bigint, r_id bigint, "
+    "restaurant_city string, cuisine string, payment_method string, order_status string, items_count bigint, "
+    "sales_qty bigint, subtotal bigint, discount bigint, delivery_fee bigint, gst bigint, sales_amount bigint, "
+    "customer_rating bigint, delivery_time_min bigint, source_file string")
+
+
+def _order(order_id, hour, status, file):
+    ts = dt.datetime(2024, 1, 5, hour)
+    return (order_id, ts, ts.date(), 1, 7, "X", "Thai", "UPI", status, 1, 1, 100, 0, 0, 0, 100, 5, 30, file)
+
+
+def test_order_upserts_keep_the_latest_version_across_late_and_replayed_batches(spark, scratch_dir):
+    fact = os.path.join(scratch_dir, "fact")
+    first = spark.createDataFrame([_order(1, 12, "Cancelled", "f2.csv"), _order(2, 9, "Delivered", "f1.csv")],
+                                  RAW_ORDER_SCHEMA)
+    late = spark.createDataFrame([_order(1, 11, "Delivered", "f1.csv"), _order(3, 8, "Refunded", "f1.csv")],
+                                 RAW_ORDER_SCHEMA)
+    order_streams.upsert_batch(spark, first, fact)
+    order_streams.upsert_batch(spark, late, fact)
+    expected = {1: ("Cancelled", False), 2: ("Delivered", True), 3: ("Refunded", False)}
+    got = {r.order_id: (r.order_status, r.is_delivered) for r in order_streams.read_order_fact(spark, fact).collect()}
+    assert got == expected
+    order_streams.upsert_batch(spark, late, fact)          # a replayed micro-batch changes nothing
+    again = order_streams.read_order_fact(spark, fact)
+    assert {r.order_id: (r.order_status, r.is_delivered) for r in again.collect()} == expected
+    assert again.count() == 3
