@@ -98,3 +98,25 @@ def test_order_upserts_keep_the_latest_version_across_late_and_replayed_batches(
     again = order_streams.read_order_fact(spark, fact)
     assert {r.order_id: (r.order_status, r.is_delivered) for r in again.collect()} == expected
     assert again.count() == 3
+
+
+def test_review_stream_labels_each_review_once(spark, scratch_dir):
+    from tiffin.streaming import reviews as review_streams
+    landing = os.path.join(scratch_dir, "reviews")
+    labels, failed, replies, ckpt = (os.path.join(scratch_dir, p) for p in ("labels", "failed", "replies", "ckpt"))
+    schema = "review_id bigint, restaurant_id bigint, rating bigint, comment string, source_file string"
+    # Made-up review comments.
+    spark.createDataFrame([(1, 7, 1, "Cold food and a late rider", "r1.csv"), (2, 7, 5, "Great biryani", "r1.csv"),
+                           (3, 7, 3, "   ", "r1.csv")], schema).coalesce(1).write.parquet(f"{landing}/part=0")
+
+    def run():
+        stream = spark.readStream.schema(schema).parquet(f"{landing}/part=*")
+        review_streams.start_review_enrichment(spark, stream, labels, failed, replies, ckpt).awaitTermination()
+
+    run()
+    spark.createDataFrame([(2, 7, 5, "Great biryani", "r2.csv"), (4, 8, 4, "Fair price", "r2.csv")],
+                          schema).coalesce(1).write.parquet(f"{landing}/part=1")
+    run()
+    stored = spark.read.parquet(labels)
+    assert sorted(r.review_id for r in stored.collect()) == ["1", "2", "4"]
+    assert {r.review_id for r in spark.read.parquet(failed).collect()} == {"3"}
