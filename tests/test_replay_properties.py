@@ -5,7 +5,8 @@ inside a file, a file holding only old rows) are replayed with
 ``replay_high_water_merge`` and with a loop that loads files in name order: the
 first file whole, later rows only when strictly later than the latest timestamp
 already loaded, upserting by key. The lines that loop never takes are compared with
-``late_order_lines``, and random order days with a brute-force repeat-customer count.
+``late_order_lines``, and random order days with brute-force repeat-customer and
+cohort counts.
 """
 
 from __future__ import annotations
@@ -134,3 +135,27 @@ def test_repeat_customers_equal_brute_force(spark, days):
     got = {(r.month, r.city): (r.customers, r.repeat_customers)
            for r in analytics.repeat_customer_rate(orders).collect()}
     assert got == expected
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(days=st.lists(st.tuples(st.integers(1, 4), st.integers(0, 150)), min_size=1, max_size=12))
+def test_cohort_retention_equals_brute_force(spark, days):
+    start = dt.date(2024, 1, 1)
+    rows = [(n, BASE, start + dt.timedelta(days=d), u, "X", "f1") for n, (u, d) in enumerate(days)]
+    orders = spark.createDataFrame(
+        rows, "order_id bigint, order_timestamp timestamp_ntz, order_date date, user_id bigint, "
+              "restaurant_city string, source_file string")
+    months: dict = {}
+    for _, _, day, user, _, _ in rows:
+        months.setdefault(user, set()).add(day.replace(day=1))
+    cells: dict = {}
+    for user, active in months.items():
+        first = min(active)
+        for m in active:
+            since = (m.year - first.year) * 12 + m.month - first.month
+            cells.setdefault((first, since), set()).add(user)
+    sizes = {first: len(users) for (first, since), users in cells.items() if since == 0}
+    expected = {k: (sizes[k[0]], len(v)) for k, v in cells.items()}
+    got = {(r.cohort_month, r.months_since): (r.cohort_size, r.active_customers)
+           for r in analytics.customer_cohort_retention(orders).collect()}
+    assert got == expected
