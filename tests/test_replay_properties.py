@@ -6,7 +6,7 @@ inside a file, a file holding only old rows) are replayed with
 first file whole, later rows only when strictly later than the latest timestamp
 already loaded, upserting by key. The lines that loop never takes are compared with
 ``late_order_lines``, and random order days with brute-force repeat-customer and
-cohort counts.
+cohort counts and first-90-day values.
 """
 
 from __future__ import annotations
@@ -159,3 +159,27 @@ def test_cohort_retention_equals_brute_force(spark, days):
     got = {(r.cohort_month, r.months_since): (r.cohort_size, r.active_customers)
            for r in analytics.customer_cohort_retention(orders).collect()}
     assert got == expected
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(days=st.lists(st.tuples(st.integers(1, 4), st.integers(0, 200), st.booleans(), st.integers(0, 50)),
+                     min_size=1, max_size=12))
+def test_first_90_days_value_equals_brute_force(spark, days):
+    start = dt.date(2024, 1, 1)
+    rows = [(n, BASE, "f1", u, start + dt.timedelta(days=d), "Delivered" if ok else "Cancelled", amount)
+            for n, (u, d, ok, amount) in enumerate(days)]
+    orders = spark.createDataFrame(
+        rows, "order_id bigint, order_timestamp timestamp_ntz, source_file string, user_id bigint, order_date date, "
+              "order_status string, sales_amount bigint")
+    firsts = {}
+    for _, _, _, user, day, _, _ in rows:
+        firsts[user] = min(firsts.get(user, day), day)
+    value = {u: sum(a for _, _, _, v, d, s, a in rows if v == u and s == "Delivered" and (d - f).days < 90)
+             for u, f in firsts.items()}
+    expected: dict = {}
+    for u, f in firsts.items():
+        n, g = expected.get(f.replace(day=1), (0, 0))
+        expected[f.replace(day=1)] = (n + 1, g + value[u])
+    got = {r.first_order_month: (r.customers, r.gmv)
+           for r in analytics.customer_first_90_days_value(orders).collect()}
+    assert got == expected
