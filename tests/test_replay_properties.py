@@ -6,7 +6,7 @@ inside a file, a file holding only old rows) are replayed with
 first file whole, later rows only when strictly later than the latest timestamp
 already loaded, upserting by key. The lines that loop never takes are compared with
 ``late_order_lines``, and random order days with brute-force repeat-customer and
-cohort counts and first-90-day values.
+cohort counts, first-90-day values and the order-to-lines reconciliation.
 """
 
 from __future__ import annotations
@@ -183,3 +183,33 @@ def test_first_90_days_value_equals_brute_force(spark, days):
     got = {r.first_order_month: (r.customers, r.gmv)
            for r in analytics.customer_first_90_days_value(orders).collect()}
     assert got == expected
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(versions_=st.lists(st.tuples(st.integers(1, 4), st.integers(0, 3), st.integers(0, 3), st.integers(0, 60)),
+                          min_size=1, max_size=8),
+       lines=st.lists(st.tuples(st.integers(1, 9), st.integers(1, 5), st.integers(1, 3), st.integers(0, 30)),
+                      max_size=10))
+def test_order_line_reconciliation_equals_brute_force(spark, versions_, lines):
+    from tiffin.operators import quality
+    # Versions: (order, hour, items_count, subtotal); amounts always add up. Lines: (line id, order, units, amount).
+    orders = spark.createDataFrame(
+        [(o, BASE + dt.timedelta(hours=h), "f1", n, n, s, 0, 0, 0, s) for o, h, n, s in versions_],
+        "order_id bigint, order_timestamp timestamp_ntz, source_file string, items_count bigint, sales_qty bigint, "
+        "subtotal bigint, discount bigint, delivery_fee bigint, gst bigint, sales_amount bigint")
+    line_rows = {(i, o, u, a) for i, o, u, a in lines}          # identical line rows are copies
+    items = spark.createDataFrame(sorted(line_rows),
+                                  "order_item_id bigint, order_id bigint, quantity bigint, line_amount bigint")
+    latest = {}
+    for o, h, n, s in versions_:
+        key = (h, "f1", n, n, s, 0, 0, 0, s)
+        if o not in latest or key > latest[o]:
+            latest[o] = key
+    expected = {}
+    for o, (_, _, n, q, s, _, _, _, _) in latest.items():
+        mine = [(u, a) for _, lo, u, a in line_rows if lo == o]
+        got_lines = (len(mine), sum(u for u, _ in mine), sum(a for _, a in mine))
+        if (n, q, s) != got_lines:
+            expected[o] = (n, got_lines[0], q, got_lines[1], s, got_lines[2], True)
+    got = {r.order_id: tuple(r)[1:] for r in quality.order_line_reconciliation(orders, items).collect()}
+    assert got == expected
