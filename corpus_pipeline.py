@@ -10,6 +10,7 @@ earlier one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiffin.llm import bpe, decontamination, line_dedup, near_dedup, quality
 from tiffin.llm.tables import stored
@@ -23,7 +24,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take lines that several documents share out of all but one of them."""
-    return line_dedup.drop_shared_lines(docs).select(docs.columns)
+    return line_dedup.drop_shared_lines(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
