@@ -108,7 +108,7 @@ def _labelled(members: DataFrame, labels: DataFrame, node: str, name: str) -> Da
 
 
 def rare_shingles(sets: DataFrame) -> DataFrame:
-    """(doc_id, group, size, shingle): the shingles of which two similar sets must share at least one.
+    """(doc_id, group, size, place, shingle): the shingles of which two similar sets must share at least one.
 
     Sets that are similar enough overlap in so many members that, in any common order of
     all shingles, they share one among the first quarter of each. Ordering by document count
@@ -122,7 +122,7 @@ def rare_shingles(sets: DataFrame) -> DataFrame:
     needed = F.ceil(F.col("size") * SIMILAR_PERCENT / 100)
     return (each.join(counts, "shingle").withColumn("place", place)
             .filter(F.col("place") <= F.col("size") - needed + 1)
-            .select("doc_id", "group", "size", "shingle"))
+            .select("doc_id", "group", "size", "place", "shingle"))
 
 
 def _remaining_pairs(members: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
@@ -135,12 +135,13 @@ def _remaining_pairs(members: DataFrame, labels: DataFrame, sets: DataFrame) ->
     near = _labelled(sets.join(small_side(around), "doc_id", "left_semi"), side, "doc_id", "group")
     rare = stored(rare_shingles(near), "rare-shingles")
     seekers = rare.join(small_side(stored(apart.select("doc_id").distinct(), "seekers")), "doc_id", "left_semi")
-    left = seekers.select("shingle", F.col("doc_id").alias("a"), F.col("group").alias("a_group"),
-                          F.col("size").alias("a_size"))
-    right = rare.select("shingle", F.col("doc_id").alias("b"), F.col("group").alias("b_group"),
-                        F.col("size").alias("b_size"))
+    left, right = (side.select("shingle", *[F.col(c).alias(f"{end}_{c}") for c in ("doc_id", "group", "size", "place")])
+                   .withColumnRenamed(f"{end}_doc_id", end) for end, side in (("a", seekers), ("b", rare)))
+    # From the first shingle that two sets share, each has only so many left to share.
+    most = 1 + F.least(F.col("a_size") - F.col("a_place"), F.col("b_size") - F.col("b_place"))
+    enough = (100 + SIMILAR_PERCENT) * most >= SIMILAR_PERCENT * (F.col("a_size") + F.col("b_size"))
     return (left.join(right, "shingle")
-            .filter((F.col("a_group") != F.col("b_group")) & _compatible(F.col("a_size"), F.col("b_size")))
+            .filter((F.col("a_group") != F.col("b_group")) & enough)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
