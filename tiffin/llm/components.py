@@ -18,18 +18,15 @@ def _downward(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b) but those that are the smallest of their component.
 
-    ``component`` is the smallest node that can be reached. Each round moves every node to
-    a smaller neighbour, or that one's own choice, and keeps only links between nodes that
-    are still apart, so a star is done in one round and a chain in about the logarithm of
-    its length. All rounds work on tables; nothing is gathered on the driver.
+    ``component`` is the smallest node that can be reached. Each round points every node to its
+    smallest neighbour, follows these pointers to their ends by doubling, and keeps only links
+    between ends that are still apart. Chains and stars take one round. All rounds work on
+    tables; nothing is gathered on the driver.
     """
     moves = []
     rest = stored(_downward(links), "links")
     while not rest.isEmpty():
-        chosen = stored(rest.groupBy("high").agg(F.min("low").alias("to")), "moves")
-        further = small_side(chosen.select(F.col("high").alias("to"), F.col("to").alias("next")))
-        move = stored(chosen.join(further, "to", "left")
-                      .select(F.col("high").alias("node"), F.coalesce("next", "to").alias("component")), "moves")
+        move = _to_ends(stored(rest.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("component")), "moves"))
         moves.append(move)
         side = small_side(move)
         moved = rest
@@ -42,6 +39,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     return stored(reduce(_follow, moves), "components")
 
 
+def _to_ends(move: DataFrame) -> DataFrame:
+    """Follow pointers to nodes that point nowhere; every pass doubles the distance covered."""
+    while True:
+        further = small_side(move.select(F.col("node").alias("component"), F.col("component").alias("next")))
+        move = stored(move.join(further, "component", "left")
+                      .select("node", F.coalesce("next", "component").alias("component"),
+                              F.col("next").isNotNull().alias("moved")), "moves")
+        if move.filter("moved").isEmpty():
+            return move.drop("moved")
+        move = move.drop("moved")
+
+
 def _follow(labels: DataFrame, move: DataFrame) -> DataFrame:
     """Labels after one more round: nodes moved earlier go on with the node they moved to."""
     step = small_side(move.select(F.col("node").alias("component"), F.col("component").alias("next")))
