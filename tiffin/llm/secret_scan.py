@@ -138,7 +138,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def cuts(scanned: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
     """(group, cut): the largest oddness at which passing decoys stay within ``false_share`` of passing runs.
 
-    Groups are alphabets by length classes, 27 at most.
+    One decoy more than found is counted, so a group with few runs can't pass by luck. Groups are alphabets by length classes, 27 at most.
     """
     runs = scanned.select(F.explode("tested").alias("run")).select("run.*")
     counts = (runs.select("group", F.explode(F.array(
@@ -148,8 +148,8 @@ def cuts(scanned: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
               .agg(F.sum("x.run").alias("runs"), F.sum("x.decoy").alias("decoys")))
     upto = Window.partitionBy("group").orderBy("level")
     passed = counts.select("group", "level", F.sum("runs").over(upto).alias("runs"), F.sum("decoys").over(upto).alias("decoys"))
-    return passed.filter((F.col("decoys") <= false_share * F.col("runs")) & (F.col("level") < _WORST)).groupBy("group").agg(
-        F.max("level").alias("cut"))
+    few = F.col("decoys") + 1 <= false_share * F.col("runs")
+    return passed.filter(few & (F.col("level") < _WORST)).groupBy("group").agg(F.max("level").alias("cut"))
 
 
 def find_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
