@@ -16,6 +16,7 @@ import json
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-_KEPT_FRAGMENTS = 400_000
+#: About 250 MB in each worker process.
+_KEPT_FRAGMENTS = 1_200_000
 
 
 def read_tokenizer(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
@@ -79,7 +81,10 @@ class BoundaryEncoder:
                 self._known.clear()
                 new = list(set(pieces))
             found = self._tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-            self._known.update((p, np.array(e.ids, dtype="<u4").tobytes()) for p, e in zip(new, found))
+            ids = [e.ids for e in found]
+            flat = np.array(list(chain.from_iterable(ids)), dtype="<u4").tobytes()
+            ends = list(accumulate(4 * len(i) for i in ids))
+            self._known.update(zip(new, [flat[a:b] for a, b in zip([0, *ends], ends)]))
         return b"".join(map(self._known.__getitem__, pieces))
 
     def decode(self, ids: bytes) -> str:
