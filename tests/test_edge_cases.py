@@ -8,7 +8,7 @@ import decimal
 from pyspark.sql import functions as F
 
 from tiffin.functions import city_after_last_comma, listing_city
-from tiffin.operators import marts, warehouse
+from tiffin.operators import incremental, marts, warehouse
 
 ORDER_SCHEMA = (
     "order_id bigint, order_timestamp timestamp_ntz, order_date date, user_id bigint, r_id bigint, "
@@ -131,3 +131,10 @@ def test_summary_counts_every_row(spark):
     one = spark.createDataFrame([(1,), (1,)], "x bigint")
     row = marts.summary_stats(one, one.limit(1), one.union(one), one.filter(F.lit(False))).first()
     assert tuple(row) == (2, 1, 4, 0)
+
+
+def test_merge_keeps_values_of_columns_the_delta_lacks(spark):
+    target = spark.createDataFrame([(1, "a", "CODE1"), (2, "b", "CODE2")], "order_id long, status string, promo_code string")
+    delta = spark.createDataFrame([(2, "c"), (3, "d")], "order_id long, status string")
+    merged = incremental.merge_by_key(target, delta, "order_id").select("order_id", "status", "promo_code")
+    assert sorted(map(tuple, merged.collect())) == [(1, "a", "CODE1"), (2, "c", "CODE2"), (3, "d", None)]

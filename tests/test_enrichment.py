@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 
 import pytest
@@ -23,63 +22,47 @@ def test_matches_reference_sql(spark, data_root, scale, name):
     assert_same_rows(getattr(jobs, name)(spark, tables), tables, reference_sql(name))
 
 
-def _reference_parse(reply):
-    """Plain-Python statement of the reply rules: strip, unfence, exactly one object with the four keys."""
-    if reply is None:
-        return None
-    text = reply.strip()
-    if text.startswith("```"):
-        text = text.strip("`")
-        if text.startswith("json"):
-            text = text[4:]
-        text = text.strip()
-    try:
-        value = json.loads(text)
-    except ValueError:
-        return None
-    if not isinstance(value, dict) or not all(k in value for k in enrichment.REPLY_KEYS):
-        return None
-    score = value["sentiment_score"]
-    try:
-        score = None if score is None or isinstance(score, bool) else float(score)
-    except (TypeError, ValueError):
-        score = None
-    return _text(value["sentiment_label"]), score, _text(value["topic"]), _text(value["key_issue"])
-
-
-def _text(v):
-    return v if v is None or isinstance(v, str) else json.dumps(v, separators=(",", ":"))
-
-
-# Replies below are made up for the test: fenced, padded, prose, arrays, missing keys, two objects, quoted score.
-MADE_UP_REPLIES = [
-    '{"sentiment_label": "positive", "sentiment_score": 0.8, "topic": "delivery", "key_issue": null}',
-    '```json\n{"sentiment_label": "negative", "sentiment_score": -0.5, "topic": "pricing", "key_issue": "x"}\n```',
-    '```\n{"sentiment_label": "neutral", "sentiment_score": 0, "topic": "other", "key_issue": null}```',
-    '  \n {"sentiment_label": "neutral", "sentiment_score": "0.25", "topic": "other", "key_issue": "y"} \n',
-    '{"sentiment_label": "positive", "sentiment_score": 0.8, "topic": "delivery"}',
-    'Sure! {"sentiment_label": "positive", "sentiment_score": 0.8, "topic": "delivery", "key_issue": null}',
-    '[{"sentiment_label": "positive", "sentiment_score": 0.8, "topic": "delivery", "key_issue": null}]',
-    '{"sentiment_label": "positive", "sentiment_score": 0.8, "topic": "delivery", "key_issue": null} thanks',
-    '{"sentiment_label": "positive", "sentiment_score": 0.8, "topic": "d", "key_issue": null}{"a": 1}',
-    '{"sentiment_label": "positive", "sentiment_score": 0.8, "topic": "delivery", "key_',
-    '{"sentiment_label": "positive", "sentiment_score": "high", "topic": "delivery", "key_issue": "null", "x": 1}',
-    "",
-    None,
+GOOD = '{"sentiment_label": "positive", "sentiment_score": 0.8, "topic": "delivery", "key_issue": null}'
+READ = ("positive", 0.8, "delivery", None)
+#: Replies made up for the test, each with the fields it must give; None where it is no usable reply.
+REPLIES = [
+    (GOOD, READ),
+    ("  \n " + GOOD + " \n", READ),
+    ("```json\n" + GOOD + "\n```", READ),
+    ("```\n" + GOOD + "```", READ),
+    (GOOD.replace("0.8", '"0.25"'), ("positive", 0.25, "delivery", None)),
+    (GOOD.replace("0.8", "-1e-1"), ("positive", -0.1, "delivery", None)),
+    (GOOD.replace("0.8", '"high"'), ("positive", None, "delivery", None)),
+    (GOOD.replace("0.8", '"0.8d"'), ("positive", None, "delivery", None)),
+    (GOOD.replace("0.8", '"NaN"'), ("positive", None, "delivery", None)),
+    (GOOD.replace("null}", '"cold, {late}", "extra": 1}'), ("positive", 0.8, "delivery", "cold, {late}")),
+    (GOOD.replace(', "key_issue": null', ""), None),
+    (GOOD.replace('"', "'"), None),
+    ("Sure! " + GOOD, None),
+    (GOOD + " thanks", None),
+    (GOOD + "]", None),
+    (GOOD + "] thanks", None),
+    ("[" + GOOD + "]", None),
+    (GOOD + GOOD, None),
+    (GOOD + "," + GOOD, None),
+    (GOOD[:-9], None),
+    ("", None),
+    (None, None),
 ]
 
 
-def test_parser_matches_plain_python_on_made_up_and_stored_replies(spark, sf001):
-    stored = [r.reply for r in spark.read.parquet(os.path.join(sf001, "model_replies.parquet")).collect()]
-    replies = MADE_UP_REPLIES + stored
-    df = spark.createDataFrame([(str(i), r) for i, r in enumerate(replies)], "review_id string, reply string")
-    got = {r.review_id: r for r in enrichment.parse_replies(df).collect()}
-    for i, reply in enumerate(replies):
-        expect = _reference_parse(reply)
-        row = got[str(i)]
-        assert row.ok == (expect is not None), reply
-        if expect is not None:
-            assert (row.sentiment_label, row.sentiment_score, row.topic, row.key_issue) == expect, reply
+def test_replies_give_the_expected_fields(spark):
+    df = spark.createDataFrame([(str(i), r) for i, (r, _) in enumerate(REPLIES)], "review_id string, reply string")
+    got = {int(r.review_id): tuple(r)[2:] if r.ok else None for r in enrichment.parse_replies(df).collect()}
+    assert {REPLIES[i][0]: fields for i, fields in got.items()} == dict(REPLIES)
+
+
+def test_a_narrow_majority_keeps_the_score_on_its_side(spark):
+    """Made-up comments with 121 cues of one kind and 120 of the other."""
+    rows = [(1, "great " * 121 + "bad " * 120), (2, "great " * 120 + "bad " * 121), (3, "great bad")]
+    found = {r.review_id: (r.sentiment_label, r.sentiment_score)
+             for r in enrichment.lexicon_labels(spark.createDataFrame(rows, "review_id long, comment string")).collect()}
+    assert found == {1: ("positive", 0.01), 2: ("negative", -0.01), 3: ("neutral", 0.0)}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

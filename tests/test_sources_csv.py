@@ -1,4 +1,4 @@
-"""CSV loads: types inferred from leading files, the typed load, and the all-text fallback."""
+"""CSV loads: column types that all values fit, and quoted line breaks."""
 
 from __future__ import annotations
 
@@ -13,41 +13,21 @@ def _write(folder: str, name: str, text: str) -> None:
         fh.write(text)
 
 
-def test_sample_inference_then_typed_load(spark, scratch_dir):
-    src = os.path.join(scratch_dir, "users.csv")
-    _write(src, "part-0.csv", "user_id,age,name\n1,30,Asha\n2,41,Ravi\n")
-    _write(src, "part-1.csv", "user_id,age,name\n3,25,\"Lee, Jr.\"\n")
-    _write(src, "_SUCCESS", "")
-    assert [os.path.basename(p) for p in csv_source.sample_files(spark, src, 1)] == ["part-0.csv"]
-    schema = csv_source.infer_csv_schema(spark, src, sample_bytes=1)
-    assert [f.dataType.simpleString() for f in schema.fields] == ["int", "int", "string"]
-    out = csv_source.read_csv_with_fallback(spark, src, schema, os.path.join(scratch_dir, "out"))
-    assert sorted(tuple(r) for r in out.collect()) == [(1, 30, "Asha"), (2, 41, "Ravi"), (3, 25, "Lee, Jr.")]
-
-
-def test_value_outside_the_sample_falls_back_to_text(spark, scratch_dir):
+def test_a_misfit_turns_only_its_own_column_into_text(spark, scratch_dir, caplog):
     csv_dir = os.path.join(scratch_dir, "landing")
     src = os.path.join(csv_dir, "users.csv")
-    _write(src, "part-0.csv", "user_id,age\n1,30\n2,41\n")
-    _write(src, "part-1.csv", "user_id,age\n3,unknown\n")
+    _write(src, "part-0.csv", "user_id,age,since,code,share\n1,30,2024-01-05,7,0.5\n2,,2024-02-01,8,1.25\n")
+    _write(src, "part-1.csv", "user_id,age,since,code,share\n3,unknown,2024-03-01,007,2.0\n")
+    _write(src, "_SUCCESS", "")
     target = os.path.join(scratch_dir, "raw")
-    counts = csv_source.load_raw_tables(spark, csv_dir, target, tables=("users", "food"), sample_bytes=1)
+    counts = csv_source.load_raw_tables(spark, csv_dir, target, tables=("users", "food"))
     assert [tuple(r) for r in counts.collect()] == [("users", 3)]
+    assert "food" in caplog.text
     stored = spark.read.parquet(os.path.join(target, "users"))
-    assert [f.dataType.simpleString() for f in stored.schema.fields] == ["string", "string"]
-    assert sorted(tuple(r) for r in stored.collect()) == [("1", "30"), ("2", "41"), ("3", "unknown")]
-
-
-def test_whole_input_sample_widens_only_the_mixed_column(spark, scratch_dir):
-    csv_dir = os.path.join(scratch_dir, "landing")
-    src = os.path.join(csv_dir, "users.csv")
-    _write(src, "part-0.csv", "user_id,age\n1,30\n2,41\n")
-    _write(src, "part-1.csv", "user_id,age\n3,unknown\n")
-    target = os.path.join(scratch_dir, "raw")
-    csv_source.load_raw_tables(spark, csv_dir, target, tables=("users",))
-    stored = spark.read.parquet(os.path.join(target, "users"))
-    assert [f.dataType.simpleString() for f in stored.schema.fields] == ["int", "string"]
-    assert stored.count() == 3
+    assert [f.dataType.simpleString() for f in stored.schema.fields] == ["bigint", "string", "date", "string", "double"]
+    as_text = sorted(tuple(r) for r in stored.selectExpr(*[f"cast({c} as string)" for c in stored.columns]).collect())
+    assert as_text == [("1", "30", "2024-01-05", "7", "0.5"), ("2", None, "2024-02-01", "8", "1.25"),
+                       ("3", "unknown", "2024-03-01", "007", "2.0")]
 
 
 def test_free_text_table_keeps_quoted_newlines(spark, scratch_dir):

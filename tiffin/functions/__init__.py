@@ -1,7 +1,7 @@
 """Column expressions shared by the operators: text parsing, rounding, dates."""
 
-from tiffin.functions.dates import month_start, weekday_flag
-from tiffin.functions.numeric import exact_ratio, round_half_away
+from tiffin.functions.dates import month_start
+from tiffin.functions.numeric import exact_ratio
 from tiffin.functions.text import (
     city_after_last_comma,
     first_digit_run,
@@ -19,7 +19,5 @@ __all__ = [
     "listing_city",
     "month_start",
     "numeric_id",
-    "round_half_away",
     "strip_whitespace",
-    "weekday_flag",
 ]

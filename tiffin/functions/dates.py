@@ -9,8 +9,3 @@ from pyspark.sql import functions as F
 def month_start(c: Column | str) -> Column:
     """First day of the month of a date, as a date (``date_trunc`` would give a timestamp)."""
     return F.trunc(F.col(c) if isinstance(c, str) else c, "month")
-
-
-def weekday_flag(c: Column | str) -> Column:
-    """True on Saturday and Sunday (``weekday`` counts Monday as 0)."""
-    return F.weekday(F.col(c) if isinstance(c, str) else c) >= 5

@@ -26,8 +26,3 @@ def exact_ratio(numerator: Column | str, denominator: Column | str, places: int,
     num = _col(numerator).cast(f"decimal({20 + numerator_scale},{numerator_scale})")
     den = _col(denominator).cast("decimal(20,0)")
     return F.round(F.try_divide(num, den), places).cast("double")
-
-
-def round_half_away(c: Column | str, places: int) -> Column:
-    """Round a double half away from zero at its shortest decimal representation."""
-    return F.round(_col(c), places)

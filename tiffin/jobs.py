@@ -310,15 +310,16 @@ def parse_model_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrichment.parse_replies(replies)
 
 
-def enrich_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Label every pending review and append the accepted labels to a copy of the label table.
+def enrich_reviews(spark: SparkSession, tables_dir: str, label_path: str | None = None) -> DataFrame:
+    """Label every pending review, append the accepted labels, and return them.
 
-    The stored labels are copied into a label table under the storage folder first;
-    the rows appended by this run are returned.
+    Labels go to the table at ``label_path``, so a second run appends only reviews that failed
+    before. Without a path, they go to a fresh copy of the stored labels.
     """
     from tiffin.operators import enrichment
-    label_path = new_table_path(spark, "review_enriched")
-    read_raw(spark, tables_dir, "review_enriched").write.parquet(label_path)
+    if label_path is None:
+        label_path = new_table_path(spark, "review_enriched")
+        read_raw(spark, tables_dir, "review_enriched").write.parquet(label_path)
     appended, _failed = enrichment.enrich_reviews(spark, read_raw(spark, tables_dir, "reviews"), label_path)
     return appended
 

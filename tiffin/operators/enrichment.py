@@ -81,7 +81,8 @@ def lexicon_labels(reviews: DataFrame, comment_col: str = "comment") -> DataFram
     """Add the four label fields to ``reviews`` from cue-word counts of ``comment_col``.
 
     The label follows the balance of positive and negative cues; the score is
-    ``(pos - neg) / (pos + neg + 1)`` so its sign agrees with the label; the topic is
+    ``(pos - neg) / (pos + neg + 1)``, at least 0.01 away from zero unless the label is
+    neutral, so its sign agrees with the label; the topic is
     the one with most cues (``other`` when none); negative reviews get the topic's
     short issue phrase. Counting and labelling are separate projections, so each
     count is computed once per row.
@@ -98,10 +99,12 @@ def lexicon_labels(reviews: DataFrame, comment_col: str = "comment") -> DataFram
     for i in reversed(range(len(TOPIC_WORDS))):
         topic = F.when((best > 0) & (topic_cols[i] == best), F.lit(TOPIC_WORDS[i][0])).otherwise(topic)
     pos, neg = F.col("_pos"), F.col("_neg")
+    score = F.round((pos - neg) / (pos + neg + 1), 2)
     labelled = counted.select(
         "*",
         F.when(pos > neg, "positive").when(neg > pos, "negative").otherwise("neutral").alias("sentiment_label"),
-        F.round((pos - neg) / (pos + neg + 1), 2).alias("sentiment_score"),
+        F.when(pos > neg, F.greatest(score, F.lit(0.01))).when(neg > pos, F.least(score, F.lit(-0.01)))
+        .otherwise(0.0).alias("sentiment_score"),
         topic.alias("topic"),
     )
     issue = F.lit(None).cast("string")
@@ -135,20 +138,26 @@ def batch_replies(reviews: DataFrame, classifier: BatchClassifier) -> DataFrame:
     return reviews.select("review_id", "comment").mapInPandas(run, "review_id string, reply string")
 
 
+#: A number as JSON writes it, blanks around it allowed.
+JSON_NUMBER = r"^\s*-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
+
+
 def parse_replies(replies: DataFrame, reply_col: str = "reply") -> DataFrame:
     """Decode reply texts into the four label fields, with ``ok`` false for unusable replies.
 
     Whitespace (newlines included) is stripped; a reply starting with three backticks
     loses backticks at both ends and a leading lower-case ``json``. It parses when the
     rest is exactly one JSON object holding all four keys (a JSON null counts as
-    present, extra keys are ignored). The score may be a number or a quoted number.
+    present, extra keys are ignored): it ends in the object's closing brace and uses double
+    quotes. The score may be a JSON number, quoted or not; other scores become NULL.
     """
     others = [c for c in replies.columns if c != reply_col]
     text = F.col("_text")
     staged = replies.select(*others, strip_whitespace(F.col(reply_col)).alias("_text"))
     unfenced = strip_whitespace(F.regexp_replace(F.regexp_replace(text, "^`+|`+$", ""), "^json", ""))
     staged = staged.select(*others, F.when(text.startswith("```"), unfenced).otherwise(text).alias("_body"))
-    values = F.from_json(F.concat(F.lit("["), F.col("_body"), F.lit("]")), "array<string>")
+    whole = F.when(F.col("_body").startswith("{") & F.col("_body").endswith("}"), F.col("_body"))
+    values = F.from_json(F.concat(F.lit("["), whole, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
     staged = staged.select(*others, values.alias("_values"))
     single = F.when(F.size(F.col("_values")) == 1, F.col("_values")[0])
     staged = staged.select(*others, single.alias("_single"))
@@ -162,7 +171,8 @@ def parse_replies(replies: DataFrame, reply_col: str = "reply") -> DataFrame:
         *others,
         "ok",
         F.when(ok, F.col("_f.sentiment_label")).alias("sentiment_label"),
-        F.when(ok, F.col("_f.sentiment_score").try_cast("double")).alias("sentiment_score"),
+        F.when(ok & F.col("_f.sentiment_score").rlike(JSON_NUMBER), F.col("_f.sentiment_score").try_cast("double"))
+        .alias("sentiment_score"),
         F.when(ok, F.col("_f.topic")).alias("topic"),
         F.when(ok, F.col("_f.key_issue")).alias("key_issue"),
     )
@@ -232,7 +242,7 @@ def enrich_reviews(spark: SparkSession, reviews: DataFrame, label_path: str, mod
     appended = stored.filter("ok").select(
         "review_id", *REPLY_KEYS, F.lit(model).alias("model"), F.lit(run_at).cast("timestamp").alias("enriched_at"))
     appended.write.mode("append").parquet(label_path)
-    failed = stored.filter(~F.col("ok")).select("review_id")
+    failed = stored.filter(~F.col("ok")).select("review_id", "ok")
     return appended, failed
 
 

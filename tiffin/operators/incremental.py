@@ -57,8 +57,11 @@ def merge_by_key(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     """Upsert ``delta`` into ``target`` by ``key``: delta rows replace matches, new keys are inserted.
 
     Nothing is deleted. Columns only in the delta are added (NULL on untouched rows);
-    columns only in the target are kept. A NULL in the delta overwrites.
+    columns only in the target are kept with their values. A NULL in the delta overwrites.
     """
+    only_stored = [c for c in target.columns if c not in delta.columns]
+    if only_stored:
+        delta = delta.join(target.select(key, *only_stored), key, "left")
     kept = target.join(delta.select(key), key, "left_anti")
     return kept.unionByName(delta, allowMissingColumns=True)
 
@@ -114,8 +117,9 @@ def upsert_into_table(spark: SparkSession, path: str, delta: DataFrame, key: str
               .withColumn(PARTITION_COL, F.coalesce(F.col("_part"),
                                                     F.date_format(F.col(month_col), "yyyy-MM")))
               .drop("_k", "_part"))
-    touched = placed.select(PARTITION_COL).distinct()
-    current = stored.join(F.broadcast(touched), PARTITION_COL, "left_semi")
+    # One value per touched month comes back, so that the scan reads these partitions only.
+    touched = [row[PARTITION_COL] for row in placed.select(PARTITION_COL).distinct().collect()]
+    current = stored.filter(F.col(PARTITION_COL).isin(touched))
     if newer_by:
         order = F.struct(*[F.col(c) for c in newer_by])
         both = current.unionByName(placed, allowMissingColumns=True)

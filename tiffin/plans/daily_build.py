@@ -57,7 +57,7 @@ def _replace(report: _Report, step: str, df: DataFrame, path: str) -> DataFrame:
 
 
 def daily_build(spark: SparkSession, raw: dict[str, DataFrame], warehouse_dir: str, label_path: str,
-                on_check_failure: str = "stop", enrich_limit: int | None = 5, classifier=None,
+                on_check_failure: str = "stop", enrich_limit: int | None = None, classifier=None,
                 model: str = "lexicon-v1") -> DataFrame:
     """Run the daily build over ``raw`` tables and return one report row per step.
 

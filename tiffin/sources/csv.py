@@ -1,4 +1,4 @@
-"""Header CSV loads: full reloads with inferred types, and typed loads with an all-text fallback.
+"""Header CSV loads: full reloads with types that all values fit, and typed loads with an all-text fallback.
 
 CSV parse errors are lazy: a bare count parses no fields. Both loaders therefore
 write the parsed rows to Parquet before reporting, so every field is parsed once
@@ -7,17 +7,22 @@ and counts come from the stored table.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tiffin.sources.store import data_files, new_table_path, path_exists
+from tiffin.sources.store import data_files, new_table_path, path_exists, replace_table
 from tiffin.sources.tables import RAW_TABLES
 
+logger = logging.getLogger(__name__)
+
 #: Tables whose free text may hold quoted newlines; their files are read whole
 #: (``multiLine``), which makes one file one task, so only they pay for it.
 FREE_TEXT_TABLES = ("reviews",)
-#: Bytes of leading files that column types are inferred from.
-SAMPLE_BYTES = 256 * 1024 * 1024
+#: Column types that are tried, in this order, before a column stays text.
+COLUMN_TYPES = ("bigint", "double", "date", "timestamp_ntz")
 
 
 def csv_reader(spark: SparkSession, multi_line: bool = False):
@@ -26,50 +31,49 @@ def csv_reader(spark: SparkSession, multi_line: bool = False):
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
 
 
-def sample_files(spark: SparkSession, src: str, sample_bytes: int) -> list[str]:
-    """Data files of ``src`` in name order, cut after the first ones reaching ``sample_bytes`` (at least one)."""
-    picked, total = [], 0
-    for path, size in data_files(spark, src):
-        picked.append(path)
-        total += size
-        if total >= sample_bytes:
-            break
-    return picked or [src]
+def read_csv_as_text(spark: SparkSession, src: str, multi_line: bool = False) -> DataFrame:
+    """Every field of the CSV files at ``src`` as its exact text, named by the first file's header."""
+    first = next((path for path, _ in data_files(spark, src)), src)
+    header = csv_reader(spark, multi_line).csv(first).columns
+    text_schema = StructType([StructField(c, StringType()) for c in header])
+    return csv_reader(spark, multi_line).schema(text_schema).csv(src)
 
 
-def infer_csv_schema(spark: SparkSession, src: str, multi_line: bool = False,
-                     sample_bytes: int = SAMPLE_BYTES) -> StructType:
-    """Column types inferred from the first files of ``src`` up to ``sample_bytes``, not from all of it.
+def fitting_types(rows: DataFrame) -> dict[str, str]:
+    """The first type per text column from which every one of its values reads back as the same text.
 
-    Inference parses every sampled value, so bounding the sample keeps it from being
-    a second full pass over a large table. Values outside the sample that do not fit
-    are caught by the typed load that follows (see :func:`read_csv_with_fallback`).
+    All values are tested in one aggregation, so a misfit anywhere keeps its own column as
+    text and no other. Columns without values stay text.
     """
-    return (csv_reader(spark, multi_line).option("inferSchema", True)
-            .csv(sample_files(spark, src, sample_bytes)).schema)
+    tests = []
+    for i, c in enumerate(rows.columns):
+        value = F.col(f"`{c}`")
+        tests += [F.bool_and(value.try_cast(kind).cast("string").eqNullSafe(value)).alias(f"{kind}_{i}")
+                  for kind in COLUMN_TYPES] + [F.count(value).alias(f"values_{i}")]
+    found = rows.agg(*tests).first()
+    return {c: next((k for k in COLUMN_TYPES if found[f"values_{i}"] and found[f"{k}_{i}"]), "string")
+            for i, c in enumerate(rows.columns)}
 
 
 def load_raw_tables(spark: SparkSession, csv_dir: str, target_dir: str, tables=RAW_TABLES,
-                    free_text_tables=FREE_TEXT_TABLES, sample_bytes: int = SAMPLE_BYTES) -> DataFrame:
+                    free_text_tables=FREE_TEXT_TABLES) -> DataFrame:
     """Reload each raw table whole from ``<csv_dir>/<table>.csv`` into ``<target_dir>/<table>``.
 
-    Column types are inferred from the table's first files up to ``sample_bytes``
-    (all of it when smaller), widening to text where sampled values do not fit one
-    type. The whole table is then loaded with those types; if any value elsewhere does
-    not fit, the table is reloaded with every column as text. A missing file is
-    skipped and reported by its absence. Returns one row per loaded table:
-    ``table_name, row_count`` counted from the stored rows.
+    Each table is parsed once, as text; its columns then get the types that all their
+    values fit (see :func:`fitting_types`). A table whose file is missing is skipped with a
+    warning. Returns one row per loaded table: ``table_name, row_count`` counted from the
+    stored rows.
     """
     counts = []
     for name in tables:
         src = f"{csv_dir.rstrip('/')}/{name}.csv"
         if not path_exists(spark, src):
+            logger.warning("no file for table %s at %s; skipped", name, src)
             continue
-        multi_line = name in free_text_tables
-        schema = infer_csv_schema(spark, src, multi_line, sample_bytes)
-        dst = f"{target_dir.rstrip('/')}/{name}"
-        stored = read_csv_with_fallback(spark, src, schema, dst, multi_line=multi_line)
-        counts.append((name, stored.count()))
+        text = replace_table(read_csv_as_text(spark, src, name in free_text_tables), new_table_path(spark, "csv-text"))
+        types = fitting_types(text)
+        typed = text.select(*[F.col(f"`{c}`").cast(types[c]).alias(c) for c in text.columns])
+        counts.append((name, replace_table(typed, f"{target_dir.rstrip('/')}/{name}").count()))
     schema = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
     return spark.createDataFrame(counts, schema)
 
@@ -91,7 +95,5 @@ def read_csv_with_fallback(spark: SparkSession, path: str, schema: StructType,
     except Exception as exc:
         if "MALFORMED" not in str(exc).upper():
             raise
-    header = csv_reader(spark, multi_line).csv(sample_files(spark, path, 1)).columns
-    text_schema = StructType([StructField(c, StringType()) for c in header])
-    csv_reader(spark, multi_line).schema(text_schema).csv(path).write.mode("overwrite").parquet(target_path)
+    read_csv_as_text(spark, path, multi_line).write.mode("overwrite").parquet(target_path)
     return spark.read.parquet(target_path)

@@ -6,7 +6,7 @@ Only a local-mode session without either gets a fresh temporary folder, so a
 cluster job never writes to one machine's disk.
 
 Writes are plain Parquet. ``replace_table`` overwrites a table whole (a dimension,
-a mart, a full fact build); ``append_table`` adds files (labels, ingested rows).
+a mart, a full fact build).
 """
 
 from __future__ import annotations
@@ -50,10 +50,6 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(path)
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    """Append ``df``'s rows to the table at ``path``, creating it when absent."""
-    df.write.mode("append").parquet(path)
-
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | None = None,
                 merge_schema: bool = False) -> DataFrame | None:
