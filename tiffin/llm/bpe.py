@@ -16,7 +16,6 @@ import json
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +53,7 @@ class BoundaryEncoder:
         self.token_bytes = [b""] * (max(self._tokenizer.get_vocab(True).values()) + 1)
         for token, i in self._tokenizer.get_vocab(True).items():
             self.token_bytes[i] = special[i] if i in special else bytes(letters[c] for c in token)
+        self._token_lengths = np.array([len(t) for t in self.token_bytes])
         self._cut = self._certain_cuts().ravel()
         self._known: dict[bytes, bytes] = {}
 
@@ -80,13 +80,17 @@ class BoundaryEncoder:
             if len(self._known) + len(new) > _KEPT_FRAGMENTS:
                 self._known.clear()
                 new = list(set(pieces))
-            found = self._tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-            ids = [e.ids for e in found]
-            flat = np.array(list(chain.from_iterable(ids)), dtype="<u4").tobytes()
-            ends = list(accumulate(4 * len(i) for i in ids))
-            self._known.update(zip(new, [flat[a:b] for a, b in zip([0, *ends], ends)]))
+            self._known.update(zip(new, self._encode_apart(new)))
         return b"".join(map(self._known.__getitem__, pieces))
 
+    def _encode_apart(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each fragment on its own; one call takes them all, and token lengths tell them apart."""
+        ids = np.array(self._tokenizer.encode_batch_fast([[p.decode() for p in pieces]], is_pretokenized=True,
+                                                         add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = 4 * np.searchsorted(np.cumsum(self._token_lengths[ids]), np.cumsum([len(p) for p in pieces])) + 4
+        joined, ends = ids.tobytes(), ends.tolist()
+        return [joined[i:j] for i, j in zip([0, *ends], ends)]
+
     def decode(self, ids: bytes) -> str:
         """The text of token ids; bytes that are no valid UTF-8 become replacement characters."""
         return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())).decode(
