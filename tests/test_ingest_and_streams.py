@@ -53,6 +53,25 @@ def test_abort_fails_the_run_and_commits_nothing_from_it(spark, scratch_dir):
     assert [r.id for r in spark.read.parquet(table).collect()] == [1]
 
 
+def test_a_failed_batch_resumes_without_its_removed_file(spark, scratch_dir):
+    landing, table, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "table", "ckpt"))
+    _write(landing, "a.csv", "id,name,rating\n1,Curry Table,new\n")   # made-up bad value
+    _write(landing, "b.csv", "id,name,rating\n2,Saffron Bowl,3.9\n")
+    with pytest.raises(StreamingQueryException):
+        ingest.ingest_new_files(spark, landing, table, ckpt, _schema(spark))
+    os.remove(os.path.join(landing, "a.csv"))
+    ingest.ingest_new_files(spark, landing, table, ckpt, _schema(spark))
+    assert [r.id for r in spark.read.parquet(table).collect()] == [2]
+
+
+@pytest.mark.parametrize("on_error", ["continue", "abort"])
+def test_line_breaks_inside_quotes_stay_in_their_field(spark, scratch_dir, on_error):
+    landing, table, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "table", "ckpt"))
+    _write(landing, "a.csv", 'id,name,rating\n1,"Curry\nTable",4.1\n2,Saffron Bowl,3.9\n')
+    ingest.ingest_new_files(spark, landing, table, ckpt, _schema(spark), on_error=on_error, multi_line=True)
+    assert {r.id: r.name for r in spark.read.parquet(table).collect()} == {1: "Curry\nTable", 2: "Saffron Bowl"}
+
+
 def test_running_city_revenue_equals_the_batch_aggregate(spark, scratch_dir):
     landing, table, ckpt = (os.path.join(scratch_dir, p) for p in ("orders", "revenue", "ckpt"))
     schema = ("order_date date, restaurant_city string, order_status string, sales_amount bigint")
