@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "restaurants", "users", "food", "menu", "food_orders", "order_items", "reviews", "review_enriched",
-    "model_replies",
+    "model_replies", "menu_prices",
 )
 
 

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.operators import marts, warehouse
-from tiffin.sources import new_table_path, read_raw, replace_table
+from tiffin.operators import customer_scores, marts, menu, predictions, restatement, warehouse
+from tiffin.sources import new_table_path, read_raw, replace_table, table_path, write_new
 
 
 def _fct(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,13 +24,13 @@ def _fct(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the customer dimension table and return it."""
     df = warehouse.dim_customer(read_raw(spark, tables_dir, "users"))
-    return replace_table(df, new_table_path(spark, "dim_customer"))
+    return replace_table(df, table_path(spark, tables_dir, "dim_customer"))
 
 
 def dim_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the restaurant dimension table and return it."""
     df = warehouse.dim_restaurants(read_raw(spark, tables_dir, "restaurants"))
-    return replace_table(df, new_table_path(spark, "dim_restaurants"))
+    return replace_table(df, table_path(spark, tables_dir, "dim_restaurants"))
 
 
 def clean_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,19 +41,19 @@ def clean_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dim_food(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the food dimension table and return it."""
     df = warehouse.dim_food(read_raw(spark, tables_dir, "food"))
-    return replace_table(df, new_table_path(spark, "dim_food"))
+    return replace_table(df, table_path(spark, tables_dir, "dim_food"))
 
 
 def fct_orders_full_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the order fact from every raw order row and return the stored fact."""
-    return replace_table(_fct(spark, tables_dir), new_table_path(spark, "fct_orders"))
+    return replace_table(_fct(spark, tables_dir), table_path(spark, tables_dir, "fct_orders"))
 
 
 def fact_order_items_full_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the order-line fact (lines joined to their orders) and return the stored fact."""
     df = warehouse.fact_order_items(read_raw(spark, tables_dir, "order_items"),
                                     read_raw(spark, tables_dir, "food_orders"))
-    return replace_table(df, new_table_path(spark, "fact_order_items"))
+    return replace_table(df, table_path(spark, tables_dir, "fact_order_items"))
 
 
 def staging_views(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,13 +68,13 @@ def staging_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_city_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the revenue mart: monthly revenue of the 15 cities with the largest GMV."""
     df = marts.monthly_city_revenue(_fct(spark, tables_dir))
-    return replace_table(df, new_table_path(spark, "mart_monthly_city_revenue")).orderBy("month", "city")
+    return replace_table(df, table_path(spark, tables_dir, "mart_monthly_city_revenue")).orderBy("month", "city")
 
 
 def delivery_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the delivery mart: exact hourly delivery percentiles of the 15 busiest cities."""
     df = marts.delivery_sla(_fct(spark, tables_dir))
-    return replace_table(df, new_table_path(spark, "mart_delivery_sla")).orderBy("city", "order_hour")
+    return replace_table(df, table_path(spark, tables_dir, "mart_delivery_sla")).orderBy("city", "order_hour")
 
 
 def delivery_sla_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def delivery_sla_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def restaurant_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the restaurant mart: orders, revenue and averages per restaurant with its listing."""
     df = marts.restaurant_performance(_fct(spark, tables_dir), read_raw(spark, tables_dir, "restaurants"))
-    return replace_table(df, new_table_path(spark, "mart_restaurant_performance"))
+    return replace_table(df, table_path(spark, tables_dir, "mart_restaurant_performance"))
 
 
 def top_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,7 +104,49 @@ def review_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the review mart: label counts and means per listing city, topic and sentiment."""
     df = marts.review_insights(read_raw(spark, tables_dir, "review_enriched"), read_raw(spark, tables_dir, "reviews"),
                                read_raw(spark, tables_dir, "restaurants"))
-    return replace_table(df, new_table_path(spark, "mart_review_insights"))
+    return replace_table(df, table_path(spark, tables_dir, "mart_review_insights"))
+
+
+# ---------------------------------------------------------------- menu, customers and planning
+
+def menu_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods in which each dish of each restaurant kept one price."""
+    return menu.menu_price_history(read_raw(spark, tables_dir, "menu_prices"))
+
+
+def overcharged_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines charged above the menu price of their day, with the amount to refund."""
+    return menu.overcharged_order_lines(read_raw(spark, tables_dir, "order_items"),
+                                        read_raw(spark, tables_dir, "food_orders"),
+                                        read_raw(spark, tables_dir, "menu_prices"))
+
+
+def dishes_ordered_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of dishes that several orders hold together, and how much more often than chance."""
+    return menu.dishes_ordered_together(read_raw(spark, tables_dir, "order_items"),
+                                        read_raw(spark, tables_dir, "food_orders"))
+
+
+def month_close_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, orders and GMV as known at month end against the final figures."""
+    return restatement.month_close_restatement(read_raw(spark, tables_dir, "food_orders"))
+
+
+def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of every customer by how recently, how often and for how much they ordered."""
+    customers = customer_scores.delivered_orders_per_customer(read_raw(spark, tables_dir, "food_orders"))
+    return customer_scores.customer_rfm_scores(write_new(customers, "delivered-orders-per-customer"))
+
+
+def city_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected orders per city for the next 28 days, and a test on the last 28 known days."""
+    daily = predictions.city_daily_orders(read_raw(spark, tables_dir, "food_orders"))
+    return predictions.city_demand_forecast(write_new(daily, "city-daily-orders"))
+
+
+def restaurant_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten restaurants for each customer that they haven't ordered from yet."""
+    return predictions.restaurant_recommendations(read_raw(spark, tables_dir, "food_orders"))
 
 
 # ---------------------------------------------------------------- data quality
@@ -199,7 +241,7 @@ def fact_order_items_incremental_merge(spark: SparkSession, tables_dir: str) ->
     stamped = versions.lines_with_landing_file(items, orders)
     merged = versions.replay_high_water_merge(stamped, key="order_item_id", ts_col="order_ts", file_col="_line_file",
                                               marks=versions.line_file_marks(items, orders))
-    return replace_table(merged.drop("_line_file"), new_table_path(spark, "fact_order_items_incremental"))
+    return replace_table(merged.drop("_line_file"), table_path(spark, tables_dir, "fact_order_items_incremental"))
 
 
 def incremental_missed_updates(spark: SparkSession, tables_dir: str) -> DataFrame:

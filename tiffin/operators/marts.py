@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions import city_after_last_comma, exact_ratio, id_text, month_start
+from tiffin.sources.store import small_join_side
 
 DELIVERED = "Delivered"
 CANCELLED = "Cancelled"
@@ -131,10 +132,10 @@ def restaurant_sla_breaches(fct: DataFrame) -> DataFrame:
     but never breach.
 
     The thresholds are one row per city and hour, so joining them back to the delivered
-    orders is a join against a small aggregate that adaptive execution broadcasts; a
+    orders is a join against a small aggregate, broadcast after it is counted; a
     city holding a large share of orders never becomes one window partition.
     """
-    thresholds = city_hour_delivery(fct, exact=True).select("city", "order_hour", "p90")
+    thresholds = small_join_side(city_hour_delivery(fct, exact=True).select("city", "order_hour", "p90"), "thresholds")
     delivered = fct.filter(F.col("order_status") == DELIVERED).select(
         "restaurant_id", city_after_last_comma("city").alias("city"), F.hour("order_timestamp").alias("order_hour"),
         "delivery_time_min")

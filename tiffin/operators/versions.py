@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.operators.warehouse import fact_order_items
+from tiffin.sources.store import small_join_side
 
 
 def version_key(ts_col: str = "order_timestamp", file_col: str = "source_file"):
@@ -74,7 +75,7 @@ def late_rows_per_file(orders: DataFrame) -> DataFrame:
     The rows are joined once to their file's mark (one row per file) and counted in a
     single aggregation, so the table is read once for the marks and once for the counts.
     """
-    marks = file_marks(orders).select("source_file", "_mark")
+    marks = small_join_side(file_marks(orders).select("source_file", "_mark"), "file-marks")
     ts = F.col("order_timestamp")
     behind = F.col("_mark").isNotNull() & (ts.isNull() | (ts <= F.col("_mark")))
     counted = (orders.select("source_file", "order_timestamp")
@@ -107,7 +108,7 @@ def replay_high_water_merge(rows: DataFrame, key: str = "order_id", ts_col: str
     floor_lit = F.lit(floor).cast(rows.schema[ts_col].dataType)
     if marks is None:
         marks = file_marks(rows, ts_col, file_col)
-    marks = marks.select(file_col, "_mark", "_first_file")
+    marks = small_join_side(marks.select(file_col, "_mark", "_first_file"), "file-marks")
     taken = rows.join(marks, file_col).filter(
         F.col("_first_file") | (F.col(ts_col) > F.coalesce(F.col("_mark"), floor_lit)))
     return (taken.filter(F.col(key).isNotNull())
@@ -184,7 +185,7 @@ def late_order_lines(items: DataFrame, orders: DataFrame, floor: str = "1900-01-
     on the map side, so a hot order or line costs one row per task.
     """
     stamped = lines_with_landing_file(items, orders).select("order_item_id", "order_id", "order_ts", "_line_file")
-    marks = line_file_marks(items, orders).select("_line_file", "_mark", "_first_file")
+    marks = small_join_side(line_file_marks(items, orders).select("_line_file", "_mark", "_first_file"), "file-marks")
     floor_lit = F.lit(floor).cast(stamped.schema["order_ts"].dataType)
     rows = stamped.filter(F.col("order_item_id").isNotNull()).join(marks, "_line_file")
     taken = F.col("_first_file") | F.coalesce(F.col("order_ts") > F.coalesce(F.col("_mark"), floor_lit), F.lit(False))

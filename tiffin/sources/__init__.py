@@ -1,6 +1,6 @@
 """Readers and writers at the edges of the warehouse: raw tables, CSV landing files, JSON feeds."""
 
-from tiffin.sources.store import new_table_path, read_stored, replace_table, storage_root
+from tiffin.sources.store import new_table_path, read_stored, replace_table, storage_root, table_path, write_new
 from tiffin.sources.tables import RAW_TABLES, read_raw, read_raw_tables
 
 __all__ = [
@@ -11,4 +11,6 @@ __all__ = [
     "read_stored",
     "replace_table",
     "storage_root",
+    "table_path",
+    "write_new",
 ]

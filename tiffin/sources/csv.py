@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tiffin.sources.store import data_files, new_table_path, path_exists, replace_table
+from tiffin.sources.store import data_files, path_exists, replace_table, write_new
 from tiffin.sources.tables import RAW_TABLES
 
 logger = logging.getLogger(__name__)
@@ -70,7 +70,7 @@ def load_raw_tables(spark: SparkSession, csv_dir: str, target_dir: str, tables=R
         if not path_exists(spark, src):
             logger.warning("no file for table %s at %s; skipped", name, src)
             continue
-        text = replace_table(read_csv_as_text(spark, src, name in free_text_tables), new_table_path(spark, "csv-text"))
+        text = write_new(read_csv_as_text(spark, src, name in free_text_tables), "csv-text")
         types = fitting_types(text)
         typed = text.select(*[F.col(f"`{c}`").cast(types[c]).alias(c) for c in text.columns])
         counts.append((name, replace_table(typed, f"{target_dir.rstrip('/')}/{name}").count()))

@@ -6,20 +6,26 @@ Only a local-mode session without either gets a fresh temporary folder, so a
 cluster job never writes to one machine's disk.
 
 Writes are plain Parquet. ``replace_table`` overwrites a table whole (a dimension,
-a mart, a full fact build).
+a mart, a full fact build) at its one path, once all new rows are computed and stored.
 """
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 WAREHOUSE_CONF = "tiffin.warehouse.dir"
 
+#: Largest table, in rows, that :func:`small_join_side` sends whole to every executor.
+#: Its rows are a few short columns, so this stays well under a hundred megabytes.
+MAX_BROADCAST_ROWS = 500_000
+
 
 def storage_root(spark: SparkSession) -> str:
     """Shared folder for tables and stream checkpoints, read from the session."""
@@ -41,15 +47,41 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/tiffin/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite the table at ``path`` with ``df`` and return the stored rows, read back lazily."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The one path of warehouse table ``name``; each folder of raw tables has its own warehouse."""
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{storage_root(spark)}/tiffin/warehouse-{source}/{name}"
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Overwrite the table at ``path`` with ``df`` and return the stored rows, read back lazily.
+
+    The rows are computed into a folder of their own first, so a run that fails on them leaves the
+    old table as it was, and ``df`` may read the table that it replaces.
+    """
+    spark = df.sparkSession
+    fresh = new_table_path(spark, "fresh")
+    df.write.parquet(fresh)
+    spark.read.parquet(fresh).write.mode("overwrite").parquet(path)
+    remove_own_path(spark, fresh)
+    return spark.read.parquet(path)
+
+
+def write_new(df: DataFrame, name: str) -> DataFrame:
+    """Store an intermediate table at a fresh path and return the stored rows, read back lazily."""
+    path = new_table_path(df.sparkSession, name)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def small_join_side(df: DataFrame, name: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Store an aggregate and mark it for a broadcast join if it has at most ``max_rows`` rows.
+
+    The large side of the join then isn't shuffled. Beyond that size Spark shuffles both sides.
+    """
+    stored = write_new(df, name)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | None = None,
                 merge_schema: bool = False) -> DataFrame | None:
