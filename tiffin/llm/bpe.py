@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: About 250 MB in each worker process.
-_KEPT_FRAGMENTS = 1_200_000
+#: About 80 MB in each worker process, which keeps them for later tasks.
+_KEPT_FRAGMENTS = 400_000
 
 
 def read_tokenizer(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
