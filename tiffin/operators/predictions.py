@@ -69,7 +69,7 @@ def restaurant_recommendations(orders: DataFrame, as_of: dt.date | None = None,
     rows = orders.filter("user_id IS NOT NULL AND r_id IS NOT NULL").select("order_id", "order_date", "user_id", "r_id")
     if as_of is None:
         latest = rows.agg(F.max("order_date")).first()[0]
-        as_of = latest - dt.timedelta(28) if latest else dt.date.min
+        as_of = (latest or dt.date.today()) - dt.timedelta(28)
     past = rows.filter(F.col("order_date") <= F.lit(as_of))
     visited = past.select("user_id", "r_id").distinct()
     most = visited.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
