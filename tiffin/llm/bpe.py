@@ -1,10 +1,11 @@
 """Byte-pair encoding and decoding of whole texts, split first where no token can reach across.
 
 A pair of neighbouring bytes that occurs inside no vocabulary token can never be merged,
-so the text can be cut there. Cuts are used in front of white space only: there the
-tokenizer's own splitting into words gives the same pieces with and without the cut, so
-the fragments' ids, joined, are exactly those of the whole text. Fragments repeat a lot;
-each worker keeps those it has met, up to a fixed number.
+so the text can be cut there. Cuts are used only where the tokenizer's own splitting into
+words gives the same pieces with and without the cut: in front of white space, and between
+two visible ASCII characters unless the second is an apostrophe that could begin a word
+ending such as 's. So the fragments' ids, joined, are exactly those of the whole text.
+Fragments repeat a lot; each worker keeps those it has met, up to a fixed number.
 
 Defined cases: a null text is encoded as the empty text, which has no ids. Strings of
 special tokens in a text get the special token's id, as in the tokenizer itself.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -25,6 +27,8 @@ from tokenizers import Tokenizer
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: About 80 MB in each worker process, which keeps them for later tasks.
 _KEPT_FRAGMENTS = 400_000
+#: Fragments that are one word to the tokenizer: Latin letters, with or without a blank before them.
+_ONE_WORD = re.compile("[ ]?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 
 def read_tokenizer(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
@@ -41,26 +45,34 @@ def _byte_of_letter() -> dict[str, int]:
 
 
 class BoundaryEncoder:
-    """Encodes and decodes with a byte-level BPE tokenizer given as JSON text."""
+    """Encodes and decodes with a byte-level BPE tokenizer given as JSON text.
+
+    The tokenizer has no normalizer, splits texts into runs of letters, digits, other
+    characters and white space, and adds no blank in front of a text.
+    """
 
     def __init__(self, tokenizer_json: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         letters = _byte_of_letter()
+        self._letters = {b: c for c, b in letters.items()}
         special = {t["id"]: t["content"].encode() for t in json.loads(tokenizer_json).get("added_tokens", [])}
         self.token_bytes = [b""] * (max(self._tokenizer.get_vocab(True).values()) + 1)
         for token, i in self._tokenizer.get_vocab(True).items():
             self.token_bytes[i] = special[i] if i in special else bytes(letters[c] for c in token)
-        self._token_lengths = np.array([len(t) for t in self.token_bytes])
+        self._id_bytes = [i.to_bytes(4, "little") for i in range(len(self.token_bytes))]
         self._cut = self._certain_cuts().ravel()
         self._known: dict[bytes, bytes] = {}
 
     def _certain_cuts(self) -> np.ndarray:
-        """cut[a, b]: byte b is white space and a, b never stand together inside a token."""
+        """cut[a, b]: a, b never stand together inside a token, and words are split alike with a cut between them."""
         cut = np.zeros((256, 256), dtype=bool)
         cut[:, [9, 10, 11, 12, 13, 32]] = True
+        cut[33:127, 33:127] = True
+        cut[[b for b in range(128) if not chr(b).isalnum()], ord("'")] = False
         for token in self.token_bytes:
             cut[list(token[:-1]), list(token[1:])] = False
         return cut
@@ -69,27 +81,34 @@ class BoundaryEncoder:
         """The text in pieces, cut wherever that is certain to change no id."""
         data = np.frombuffer(text, dtype=np.uint8)
         pairs = data[:-1].astype(np.uint16) * 256 + data[1:]
-        ends = (np.flatnonzero(self._cut[pairs]) + 1).tolist()
-        return [text[i:j] for i, j in zip([0, *ends], [*ends, len(text)])] if text else []
+        cuts = np.flatnonzero(self._cut[pairs]) + 1
+        return np.insert(data, cuts, 255).tobytes().split(b"\xff") if text else []  # UTF-8 has no byte 255
 
     def encode(self, text: str | None) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
         pieces = self.fragments((text or "").encode())
-        new = list(set(pieces).difference(self._known))
-        if new:
+        ids = list(map(self._known.get, pieces))
+        if None in ids:
+            new = {piece for piece, known in zip(pieces, ids) if known is None}
             if len(self._known) + len(new) > _KEPT_FRAGMENTS:
                 self._known.clear()
-                new = list(set(pieces))
-            self._known.update(zip(new, self._encode_apart(new)))
-        return b"".join(map(self._known.__getitem__, pieces))
-
-    def _encode_apart(self, pieces: list[bytes]) -> list[bytes]:
-        """The ids of each fragment on its own; one call takes them all, and token lengths tell them apart."""
-        ids = np.array(self._tokenizer.encode_batch_fast([[p.decode() for p in pieces]], is_pretokenized=True,
-                                                         add_special_tokens=False)[0].ids, dtype="<u4")
-        ends = 4 * np.searchsorted(np.cumsum(self._token_lengths[ids]), np.cumsum([len(p) for p in pieces])) + 4
-        joined, ends = ids.tobytes(), ends.tolist()
-        return [joined[i:j] for i, j in zip([0, *ends], ends)]
+            found = self._encode_apart(new)
+            self._known.update(found)
+            ids = [found[piece] if known is None else known for piece, known in zip(pieces, ids)]
+        return b"".join(ids)
+
+    def _encode_apart(self, pieces: set[bytes]) -> dict[bytes, bytes]:
+        """The ids of each fragment on its own. Single words go straight to the merges, without being split first."""
+        found, others = {}, []
+        for piece in pieces:
+            if _ONE_WORD.fullmatch(piece.decode()):
+                tokens = self._model.tokenize(piece.decode("latin-1").translate(self._letters))
+                found[piece] = b"".join([self._id_bytes[t.id] for t in tokens])
+            else:
+                others.append(piece)
+        coded = self._tokenizer.encode_batch_fast([p.decode() for p in others], add_special_tokens=False)
+        found.update((p, b"".join([self._id_bytes[i] for i in c.ids])) for p, c in zip(others, coded))
+        return found
 
     def decode(self, ids: bytes) -> str:
         """The text of token ids; bytes that are no valid UTF-8 become replacement characters."""
