@@ -44,6 +44,20 @@ def _byte_of_letter() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
+class _KnownFragments(dict[bytes, bytes]):
+    """Ids by fragment. One that isn't there yet is encoded when it is asked for; a full table starts anew."""
+
+    def __init__(self, encode: Callable[[bytes], bytes]) -> None:
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, piece: bytes) -> bytes:
+        if len(self) >= _KEPT_FRAGMENTS:
+            self.clear()
+        self[piece] = ids = self._encode(piece)
+        return ids
+
+
 class BoundaryEncoder:
     """Encodes and decodes with a byte-level BPE tokenizer given as JSON text.
 
@@ -65,7 +79,7 @@ class BoundaryEncoder:
             self.token_bytes[i] = special[i] if i in special else bytes(letters[c] for c in token)
         self._id_bytes = [i.to_bytes(4, "little") for i in range(len(self.token_bytes))]
         self._cut = self._certain_cuts().ravel()
-        self._known: dict[bytes, bytes] = {}
+        self._known = _KnownFragments(self._encode_fragment)
 
     def _certain_cuts(self) -> np.ndarray:
         """cut[a, b]: a, b never stand together inside a token, and words are split alike with a cut between them."""
@@ -86,29 +100,13 @@ class BoundaryEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
-        pieces = self.fragments((text or "").encode())
-        ids = list(map(self._known.get, pieces))
-        if None in ids:
-            new = {piece for piece, known in zip(pieces, ids) if known is None}
-            if len(self._known) + len(new) > _KEPT_FRAGMENTS:
-                self._known.clear()
-            found = self._encode_apart(new)
-            self._known.update(found)
-            ids = [found[piece] if known is None else known for piece, known in zip(pieces, ids)]
-        return b"".join(ids)
-
-    def _encode_apart(self, pieces: set[bytes]) -> dict[bytes, bytes]:
-        """The ids of each fragment on its own. Single words go straight to the merges, without being split first."""
-        found, others = {}, []
-        for piece in pieces:
-            if _ONE_WORD.fullmatch(piece.decode()):
-                tokens = self._model.tokenize(piece.decode("latin-1").translate(self._letters))
-                found[piece] = b"".join([self._id_bytes[t.id] for t in tokens])
-            else:
-                others.append(piece)
-        coded = self._tokenizer.encode_batch_fast([p.decode() for p in others], add_special_tokens=False)
-        found.update((p, b"".join([self._id_bytes[i] for i in c.ids])) for p, c in zip(others, coded))
-        return found
+        return b"".join(map(self._known.__getitem__, self.fragments((text or "").encode())))
+
+    def _encode_fragment(self, piece: bytes) -> bytes:
+        """The ids of one fragment. A single word goes straight to the merges, without being split first."""
+        if _ONE_WORD.fullmatch(text := piece.decode()):
+            return b"".join([self._id_bytes[t.id] for t in self._model.tokenize(piece.decode("latin-1").translate(self._letters))])
+        return b"".join([self._id_bytes[i] for i in self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids])
 
     def decode(self, ids: bytes) -> str:
         """The text of token ids; bytes that are no valid UTF-8 become replacement characters."""
