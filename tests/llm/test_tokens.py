@@ -36,6 +36,18 @@ def test_fragments_give_the_ids_of_the_whole_text(tokenizer, library):
     check()
 
 
+def test_cuts_between_visible_characters_change_no_id(tokenizer, library):
+    coder = BoundaryEncoder(tokenizer)
+    parts = st.sampled_from(["'", "'s", "'ll", "'re", '"', ".", ",", "(", "|", "qx", "word", " word", "T", "9", "é", "ªº×",
+                             "ʰ", "\u00a0", " ", "\n", "<|endoftext|>"])
+
+    @settings(max_examples=1000, deadline=None)
+    @given(st.lists(parts, max_size=14).map("".join))
+    def check(text):
+        assert np.frombuffer(coder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    check()
+
+
 def test_documents_round_trip(spark, tokenizer, library):
     table = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, ids string")
     for row in encode_documents(table, tokenizer).collect():
