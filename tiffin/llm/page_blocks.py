@@ -13,6 +13,8 @@ _ATTRIBUTE = re.compile(r"""\b(class|id|role|data-part)\s*=\s*(?:"([^"]*)"|'([^'
 _NAME_PART = re.compile(r"[a-z]+")
 #: Elements whose content is never text of the page.
 _UNSEEN = frozenset("script style noscript template title svg math iframe object canvas select textarea head".split())
+#: Unseen elements that may close themselves with ``/>``; the others stay open whatever their tag ends in.
+_SELF_CLOSING = frozenset(("svg", "math"))
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that stand inside a line of text.
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s "
@@ -92,7 +94,8 @@ def leaf_blocks(html: str | None) -> list[Block]:
             body = re.compile(r"</head\b|<body\b", re.IGNORECASE).search(html, place)
             place = body.start() if body else place
         elif tag in _UNSEEN:
-            place = _end_of(html, tag, place)
+            if tag not in _SELF_CLOSING or not token[3].endswith("/"):
+                place = _end_of(html, tag, place)
         elif tag not in _EMPTY and not token[3].endswith("/"):
             if tag in _CLOSED_BY_SIBLING and stack and stack[-1][0] == tag:
                 stack.pop()
