@@ -76,21 +76,28 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def alphabet_of(run: str) -> str | None:
-    """The smallest alphabet a run fits; None for plain words, which are no encoded bytes."""
+    """The smallest alphabet a run fits; None for plain words, which are no encoded bytes.
+
+    Hexadecimal and base32 may be written in either case. Base32 keeps to one case, as short base64 runs in
+    both cases often happen to use no other characters.
+    """
     letters = run.replace("_", "").replace("-", "").replace("+", "").replace("/", "")
     if letters[1:].islower() and letters.isalpha():
         return None
-    for name in ("hex", "base32"):
-        if set(run) <= set(_ALPHABETS[name]):
-            return name
+    if set(run.lower()) <= set(_ALPHABETS["hex"]):
+        return "hex"
+    if run in (run.upper(), run.lower()) and set(run.upper()) <= set(_ALPHABETS["base32"]):
+        return "base32"
     return "base64"
 
 
 def _symbol_table(letters: str) -> np.ndarray:
-    """The symbol number of every byte, -1 for those outside the alphabet."""
+    """The symbol number of every byte, -1 for those outside the alphabet; case counts only if the alphabet has both."""
     table = np.full(256, -1, dtype=np.int8)
     for i, c in enumerate(letters):
         table[ord(c)] = i
+        if c.swapcase() not in letters:
+            table[ord(c.swapcase())] = i
     return table
 
 
