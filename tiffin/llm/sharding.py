@@ -30,16 +30,20 @@ RING_SLOTS = 2048
 
 
 def ring_owners(spark: SparkSession, shards: int, nodes: int = VIRTUAL_NODES, slots: int = RING_SLOTS) -> DataFrame:
-    """(slot, owner): the shard of the first virtual node at or after each slot, round the ring."""
+    """(slot, owner, turn): the shards of all virtual nodes in each slot, by shard; for slots without any, that of the next node.
+
+    Every shard is on the ring, even when there are more virtual nodes than slots.
+    """
     placed = (spark.range(shards * nodes)
               .select((F.col("id") % shards).cast("int").alias("shard"),
                       F.pmod(F.xxhash64(F.col("id") % shards, F.floor(F.col("id") / shards)), F.lit(slots)).alias("slot"))
-              .groupBy("slot").agg(F.min("shard").alias("shard")))
-    ahead = Window.orderBy("slot").rowsBetween(0, Window.unboundedFollowing)
-    everything = Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+              .distinct())
+    ahead = Window.orderBy("slot", "shard").rowsBetween(0, Window.unboundedFollowing)
+    everything = Window.orderBy("slot", "shard").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (spark.range(slots).withColumnRenamed("id", "slot").join(placed, "slot", "left")
             .select("slot", F.coalesce(F.first("shard", ignorenulls=True).over(ahead),
-                                       F.first("shard", ignorenulls=True).over(everything)).alias("owner")))
+                                       F.first("shard", ignorenulls=True).over(everything)).alias("owner"),
+                    F.row_number().over(Window.partitionBy("slot").orderBy("shard")).alias("turn")))
 
 
 def _walk(ring: Column, total: Column, shards: int) -> Column:
@@ -80,12 +84,14 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     keyed = stored(keyed.withColumn("ring_slot", F.pmod("key", F.lit(RING_SLOTS))), "ring-keys")
     counts = keyed.groupBy("ring_slot").agg(F.count("*").alias("docs"))
     ring = (ring_owners(docs.sparkSession, shards).join(counts, F.col("slot") == F.col("ring_slot"), "left")
-            .select(F.struct("slot", "owner", F.coalesce("docs", F.lit(0)).alias("docs")).alias("step"))
+            .select(F.struct("slot", "owner", F.when(F.col("turn") == 1, F.coalesce("docs", F.lit(0))).otherwise(0).alias("docs"))
+                    .alias("step"))
             .agg(F.sort_array(F.collect_list("step")).alias("ring"), F.sum("step.docs").alias("total")))
     runs = stored(ring.select("ring", _walk(F.col("ring"), F.col("total"), shards).alias("runs")), "ring-walk")
     queued = Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    slots = (runs.select("runs", F.explode("ring").alias("step")).select("runs", "step.*")
+    slots = (runs.select(F.explode(F.filter("ring", lambda x: x["docs"] > 0)).alias("step")).select("step.*")
              .withColumn("before", F.coalesce(F.sum("docs").over(queued), F.lit(0)))
+             .crossJoin(F.broadcast(runs.select("runs")))
              .select(F.col("slot").alias("ring_slot"), "before",
                      F.filter("runs", lambda r: (r["last"] >= F.col("before"))
                               & (r["first"] < F.col("before") + F.col("docs"))).alias("runs")))
