@@ -1,13 +1,14 @@
 """Approximate nearest neighbours by inner product, with one small-world graph per shard.
 
-Vectors are dealt to shards by a hash. Each shard is linked into a graph and stored as one
+Vectors are dealt to shards by length class and by a hash. Each shard is linked into a graph and stored as one
 row of flat arrays. Queries go to every shard in blocks, and the nearest of all shards are
 merged. Equal vectors are indexed once and share one node, which holds as many of
 their smallest ids as a result can have, so a vector with many copies is not a hot spot.
 
 For the graph, vectors are scaled by the largest length of their shard and get one more
 component that brings them to length one, so that a larger inner product is a smaller
-angle. Scores are inner products of the vectors as given, in double precision.
+angle. Length classes keep a very long vector from setting the scale for ordinary ones, which
+would then all look alike. Scores are inner products of the vectors as given, in double precision.
 
 Defined cases: null and zero vectors, and those with null or non-finite components, take no
 part, neither as queries nor as results. Ties go to the smaller id.
@@ -30,6 +31,8 @@ NEAREST = 20
 SHARD_VECTORS = 16_384
 SEARCH_WIDTH = 160
 _QUERY_BLOCK = 1024
+#: Lengths within a class differ by a factor of 2 to this power at most; length one lies in the middle of its class.
+_CLASS_BITS = 8
 
 _GRAPH = pa.schema([("shard", pa.int32()), ("size", pa.int64()), ("vectors", pa.binary()), ("points", pa.binary()),
                     ("levels", pa.list_(pa.binary())), ("members", pa.list_(pa.list_(pa.int64())))])
@@ -66,8 +69,16 @@ def build_index(vectors: DataFrame, shard_vectors: int = SHARD_VECTORS, nearest:
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     nodes = stored(usable(vectors).withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= nearest + 1)
                    .groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("members")), "vector-nodes")
-    shards = max(1, -(-nodes.count() // shard_vectors))
-    dealt = nodes.withColumn("shard", F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int"))
+    square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    length_class = F.floor(F.log2(F.greatest(square, F.lit(1e-300))) / (2 * _CLASS_BITS) + 0.5).cast("int")
+    classed = nodes.withColumn("length_class", length_class)
+    first, shards = 0, F.lit(None)
+    for row in classed.groupBy("length_class").count().orderBy("length_class").collect():
+        count = -(-row["count"] // shard_vectors)
+        shards = F.when(F.col("length_class") == row["length_class"],
+                        F.pmod(F.xxhash64("embedding"), F.lit(count)) + first).otherwise(shards)
+        first += count
+    dealt = classed.withColumn("shard", shards.cast("int")).drop("length_class")
     return stored(dealt.groupBy("shard").applyInArrow(_build, _GRAPH_SCHEMA), "vector-graphs")
 
 
