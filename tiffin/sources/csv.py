@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tiffin.sources.store import data_files, path_exists, replace_table, write_new
+from tiffin.sources.store import data_files, new_table_path, path_exists, replace_table, write_new
 from tiffin.sources.tables import RAW_TABLES
 
 logger = logging.getLogger(__name__)
