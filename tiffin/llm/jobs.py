@@ -6,10 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm import (bpe, decontamination, line_dedup, main_text, near_dedup, quality, secret_scan,
-                        sharding, token_store, vector_search)
+                        sharding, token_store, url_filter, vector_search)
 from tiffin.sources.store import new_table_path
+from tiffin.llm.url_filter import ALLOW, BLOCK, ListedRule
 from tiffin.sources.tables import read_raw
 
+#: Hosts and folders on which editors have decided.
+LISTED_ADDRESSES = [ListedRule(ALLOW, "com"), ListedRule(BLOCK, "example.com", "/en/"),
+                    ListedRule(ALLOW, "www.example.com", "/en/"), ListedRule(BLOCK, "net", "/es/"),
+                    ListedRule(BLOCK, "net", "/fr/")]
+
 
 def _sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
@@ -84,3 +90,9 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of every web page, without the menus, adverts and comments around it."""
     pages = main_text.extract_main_text(read_raw(spark, tables_dir, "pages"))
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def address_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the address of every web page is allowed or blocked, and the listed rule that says so."""
+    judged = url_filter.judge_addresses(read_raw(spark, tables_dir, "pages").select("page_id", "url"), LISTED_ADDRESSES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
