@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm import (bpe, decontamination, line_dedup, main_text, near_dedup, quality, secret_scan,
-                        sharding, token_store, url_filter, vector_search)
+                        sharding, token_store, url_filter, vector_search, whitening)
 from tiffin.sources.store import new_table_path
 from tiffin.llm.url_filter import ALLOW, BLOCK, ListedRule
 from tiffin.sources.tables import read_raw
@@ -96,3 +96,9 @@ def address_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the address of every web page is allowed or blocked, and the listed rule that says so."""
     judged = url_filter.judge_addresses(read_raw(spark, tables_dir, "pages").select("page_id", "url"), LISTED_ADDRESSES)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first four whitened components of every vector. A long holds deviations of up to some ten million unit vectors."""
+    whitened = whitening.whiten(read_raw(spark, tables_dir, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").cast("long"))
