@@ -37,7 +37,7 @@ def read_tokenizer(folder: str | None = None, name: str = TOKENIZER_FILE) -> str
         return file.read()
 
 
-def _byte_of_letter() -> dict[str, int]:
+def byte_of_letter() -> dict[str, int]:
     """Byte-level vocabularies write printable bytes as themselves and the others, in order, from U+0100 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
@@ -71,7 +71,7 @@ class BoundaryEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        letters = _byte_of_letter()
+        letters = byte_of_letter()
         self._letters = {b: c for c, b in letters.items()}
         special = {t["id"]: t["content"].encode() for t in json.loads(tokenizer_json).get("added_tokens", [])}
         self.token_bytes = [b""] * (max(self._tokenizer.get_vocab(True).values()) + 1)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm import (bpe, decontamination, line_dedup, main_text, near_dedup, quality, secret_scan,
-                        sharding, token_store, url_filter, vector_search, whitening)
+                        sharding, token_alignment, token_store, url_filter, vector_search, whitening)
 from tiffin.sources.store import new_table_path
 from tiffin.llm.url_filter import ALLOW, BLOCK, ListedRule
 from tiffin.sources.tables import read_raw
@@ -102,3 +102,10 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first four whitened components of every vector. A long holds deviations of up to some ten million unit vectors."""
     whitened = whitening.whiten(read_raw(spark, tables_dir, "embeddings"))
     return whitened.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common its links are in all documents."""
+    aligned = token_alignment.align_documents(read_raw(spark, tables_dir, "documents"), token_alignment.read_tokenizers())
+    digest = F.when(F.col("groups") == "", "").otherwise(_sha256(F.col("groups")))
+    return aligned.select("doc_id", *token_alignment.MEASURES, digest.alias("groups_sha256"))
