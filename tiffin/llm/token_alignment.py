@@ -10,8 +10,8 @@ summed as a tree. Of two linked tokens, one's bytes end with the other's. So two
 at most as many pairs as bytes, well under a million, and the vectors can be sent to every
 task whatever the size of the corpus. The second pass aligns the documents again and looks the counts up.
 
-No token of either tokenizer reaches from a visible character over a blank behind it, so texts are cut there
-and each distinct fragment is encoded once. Workers keep known fragments up to a number of characters.
+No token of either tokenizer reaches from a visible character over a blank or line break behind it, so texts
+are cut there and each distinct fragment is encoded once. Workers keep known fragments up to a number of characters.
 
 Defined cases: a null or empty text, or one that either tokenizer doesn't give back
 byte for byte (it holds U+2581, say), has no tokens. Rows with equal or null ids each have their own result.
@@ -41,9 +41,12 @@ PIECE_FILE = "piece_bpe_32k.model"
 #: Characters of known fragments in each worker process; with their tokens they take some 30 bytes each.
 _KEPT_CHARACTERS = 4_000_000
 _CHARACTERS_AT_ONCE = 1_000_000
+#: Fragments that are joined to one text for the tokenizers.
+_JOINED = 100
 _TREE_WIDTH = 16
-_CUT = re.compile(r"(?<=\S)(?= )")
-_BLANK_AFTER_SPACE = re.compile(r"\s ")
+_CUT = re.compile(r"(?<=\S)(?=[ \n])")
+#: Texts with these are cut by the pattern above; in all others, every blank and line break begins a fragment.
+_NEEDS_PATTERN = re.compile(r"\s[ \n]|\0")
 
 Tokenizers = tuple[str, bytes]
 
@@ -73,7 +76,8 @@ class LinkCounts:
 class FragmentTable:
     """What is known of each fragment met so far, as columns with one entry per fragment."""
 
-    def __init__(self, tokenizers: Tokenizers) -> None:
+    def __init__(self, tokenizers: Tokenizers, with_texts: bool) -> None:
+        self._with_texts = with_texts
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._a = Tokenizer.from_str(tokenizers[0])
         self._a.no_truncation()
@@ -87,67 +91,80 @@ class FragmentTable:
         pieces = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
         self._b_bytes = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode()
                          for i, p in enumerate(pieces)]
-        self._a_lengths, self._b_lengths = (np.array([len(t) for t in t_bytes]) for t_bytes in (self._a_bytes, self._b_bytes))
-        self._before = self._b.encode("x")
+        self._lengths = tuple(np.array([len(t) for t in of_all]) for of_all in (self._a_bytes, self._b_bytes))
+        #: Every id with the sign that follows it in a list of groups: within a group, or at the end of its side.
+        self._within, self._last = ([np.array([f"{i}{sign}" for i in range(len(of_all))], dtype=object)
+                                     for of_all, sign in zip((self._a_bytes, self._b_bytes), signs)] for signs in (",,", "|;"))
+        self._before = len(self._b.encode("x"))
         self.forget()
 
     def forget(self) -> None:
         """Start anew with no fragments."""
         self.numbers: dict[str, int] = {}
         self.characters = 0
-        self.pairs: list[np.ndarray] = []
+        #: Links of all fragments, one after the other, as the id of A times 2**32 plus the id of B.
+        self.pairs = np.zeros(0, dtype=np.int64)
         self.texts: list[str] = []
         #: Per fragment: 1 if it isn't given back byte for byte, then tokens of A, of B, and links.
         self.sizes = np.zeros((0, 4), dtype=np.int64)
 
     def learn(self, fragments: set[str]) -> None:
-        """Encode and align the fragments that aren't known yet, all in one go."""
-        new = sorted(fragments.difference(self.numbers))
-        if not new:
+        """Encode and align the fragments that aren't known yet, nearly all in one go."""
+        new = fragments.difference(self.numbers)
+        at_ends = [f for f in new if f[-1].isspace()]  # in front of another fragment, its last blanks could change
+        for together in (list(new.difference(at_ends)), *([f] for f in at_ends)):
+            if together:
+                self._learn_joined(together)
+
+    def _learn_joined(self, new: list[str]) -> None:
+        texts = ["".join(new[i:i + _JOINED]) for i in range(0, len(new), _JOINED)]
+        a = [t for found in self._a.encode_batch_fast(texts, add_special_tokens=False) for t in found.ids]
+        b = [t for ids in self._b.encode(["x" + text for text in texts], num_threads=1) for t in ids[self._before:]]
+        raw = "".join(new).encode()
+        whole = b"".join([self._a_bytes[t] for t in a]) == raw and b"".join([self._b_bytes[t] for t in b]) == raw
+        if not whole and len(new) > 1:
+            self._learn_joined(new[:len(new) // 2])
+            self._learn_joined(new[len(new) // 2:])
             return
-        a_ids = [e.ids for e in self._a.encode_batch_fast(new, add_special_tokens=False)]
-        b_ids = [ids[len(self._before):] for ids in self._b.encode(["x" + f for f in new], num_threads=1)]
-        sizes = np.zeros((len(new), 4), dtype=np.int64)
-        for i, fragment in enumerate(new):
-            raw = fragment.encode()
-            if (b"".join([self._a_bytes[t] for t in a_ids[i]]) != raw or b"".join([self._b_bytes[t] for t in b_ids[i]]) != raw):
-                a_ids[i], b_ids[i], sizes[i, 0] = [], [], 1
-        sizes[:, 1], sizes[:, 2] = [len(t) for t in a_ids], [len(t) for t in b_ids]
-        a, b = (np.fromiter((t for ids in all_ids for t in ids), dtype=np.int64) for all_ids in (a_ids, b_ids))
-        _, a_ends, b_ends = np.intersect1d(np.cumsum(self._a_lengths[a]), np.cumsum(self._b_lengths[b]), assume_unique=True,
-                                           return_indices=True)
-        links_before = np.searchsorted(a_ends, np.cumsum(sizes[:, 1]))
-        sizes[:, 3] = np.diff(links_before, prepend=0)
-        self._keep_groups(a.tolist(), b.tolist(), a_ends.tolist(), b_ends.tolist(), sizes[:, 3].tolist())
-        self.pairs.append(a[a_ends] << 32 | b[b_ends])
+        a, b = np.array(a if whole else [], dtype=np.int64), np.array(b if whole else [], dtype=np.int64)
+        ends = np.cumsum([len(f.encode()) for f in new])
+        a_ends, b_ends = np.cumsum(self._lengths[0][a]), np.cumsum(self._lengths[1][b])
+        places, a_last, b_last = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
+        sizes = np.column_stack((np.full(len(new), not whole), *(
+            np.diff(np.searchsorted(of_tokens, ends, side="right"), prepend=0) for of_tokens in (a_ends, b_ends, places))))
+        self.texts += self._groups(a, b, a_last, b_last, sizes) if self._with_texts else [""] * len(new)
+        self.pairs = np.concatenate((self.pairs, a[a_last] << 32 | b[b_last]))
         self.sizes = np.concatenate((self.sizes, sizes))
         self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
-        self.characters += sum(map(len, new))
+        self.characters += sum(map(len, texts))
 
-    def _keep_groups(self, a: list[int], b: list[int], a_ends: list[int], b_ends: list[int], links: list[int]) -> None:
-        """Write each fragment's groups as text: ids of A, a bar, ids of B, with semicolons between groups."""
-        groups, a_start, b_start = [], 0, 0
-        for a_end, b_end in zip(a_ends, b_ends):
-            groups.append(f"{','.join(map(str, a[a_start:a_end + 1]))}|{','.join(map(str, b[b_start:b_end + 1]))}")
-            a_start, b_start = a_end + 1, b_end + 1
-        first = 0
-        for count in links:
-            self.texts.append(";".join(groups[first:first + count]))
-            first += count
+    def _groups(self, a: np.ndarray, b: np.ndarray, a_last: np.ndarray, b_last: np.ndarray, sizes: np.ndarray) -> list[str]:
+        """Each fragment's groups as text: ids of A, a bar, ids of B and a semicolon, group by group."""
+        signed, group = [], []
+        for side, (ids, last) in enumerate(((a, a_last), (b, b_last))):
+            words = self._within[side][ids]
+            words[last] = self._last[side][ids[last]]
+            signed.append(words)
+            group.append(2 * np.searchsorted(last, np.arange(len(ids))) + side)
+        words = np.concatenate(signed)[np.argsort(np.concatenate(group), kind="stable")].tolist()
+        ends = np.cumsum(sizes[:, 1] + sizes[:, 2]).tolist()
+        return ["".join(words[start:end]) for start, end in zip([0, *ends], ends)]
 
 
-@lru_cache(maxsize=2)
-def fragment_table(tokenizers: Tokenizers) -> FragmentTable:
-    """One table per worker process and pair of tokenizers."""
-    return FragmentTable(tokenizers)
+@lru_cache(maxsize=1)
+def fragment_table(tokenizers: Tokenizers, with_texts: bool) -> FragmentTable:
+    """One table per worker process; ``with_texts`` says whether it lists the groups of fragments."""
+    return FragmentTable(tokenizers, with_texts)
 
 
 def fragments(text: str | None) -> list[str]:
-    """The text with a blank in front, cut before blanks that follow a visible character; none for an empty text."""
+    """The text with a blank in front, cut where a blank or line break follows a visible character; none for an empty text."""
     if not text:
         return []
     text = " " + text
-    return _CUT.split(text) if _BLANK_AFTER_SPACE.search(text) else [" " + word for word in text[1:].split(" ")]
+    if _NEEDS_PATTERN.search(text):
+        return _CUT.split(text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")[1:]
 
 
 def _slices(batch: pa.RecordBatch, table: FragmentTable) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -160,7 +177,7 @@ def _slices(batch: pa.RecordBatch, table: FragmentTable) -> Iterator[tuple[int,
             end += 1
         cut = [fragments(t) for t in texts[start:end]]
         table.learn(set().union(*cut))
-        yield start, [np.array([table.numbers[f] for f in f_list], dtype=np.int64) for f_list in cut]
+        yield start, [np.fromiter(map(table.numbers.__getitem__, f), dtype=np.int64, count=len(f)) for f in cut]
         start = end
 
 
@@ -174,16 +191,14 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _count_pairs(tokenizers: Tokenizers):
     """This task's distinct pairs with their counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, seen = fragment_table(tokenizers), (np.zeros(0, np.int64), np.zeros(0, np.int64))
+        table, seen = fragment_table(tokenizers, False), (np.zeros(0, np.int64), np.zeros(0, np.int64))
         for batch in batches:
             for _, documents in _slices(batch, table):
                 whole = [d for d in documents if not table.sizes[d, 0].any()]
                 if whole:
                     times = np.bincount(np.concatenate(whole), minlength=len(table.sizes))
                     linked = np.repeat(times, table.sizes[:, 3])
-                    pairs = np.concatenate(table.pairs)
-                    table.pairs = [pairs]
-                    new = _summed(pairs[linked > 0], linked[linked > 0])
+                    new = _summed(table.pairs[linked > 0], linked[linked > 0])
                     seen = _summed(*map(np.concatenate, zip(seen, new)))
                 if table.characters > _KEPT_CHARACTERS:
                     table.forget()
@@ -224,7 +239,7 @@ def count_links(docs: DataFrame, tokenizers: Tokenizers) -> LinkCounts:
 
 def _align(tokenizers: Tokenizers, shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, counted, known = fragment_table(tokenizers), shared.value, np.zeros((0, 6), dtype=np.int64)
+        table, counted, known = fragment_table(tokenizers, True), shared.value, np.zeros((0, 6), dtype=np.int64)
         for batch in batches:
             for start, documents in _slices(batch, table):
                 known = np.concatenate((known, _measures(table, counted, len(known))))
@@ -233,7 +248,7 @@ def _align(tokenizers: Tokenizers, shared):
                 for i, d in enumerate(documents):
                     if len(d) and not table.sizes[d, 0].any():
                         rows[i] = known[d].sum(axis=0)
-                        groups[i] = ";".join([table.texts[n] for n in d.tolist()])
+                        groups[i] = "".join([table.texts[n] for n in d.tolist()])[:-1]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(start, len(documents)), *map(pa.array, np.ascontiguousarray(rows.T)),
                      pa.array(groups, pa.string())], names=["doc_id", *MEASURES, "groups"])
@@ -248,10 +263,8 @@ MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 def _measures(table: FragmentTable, counted: LinkCounts, first: int) -> np.ndarray:
     """The measures of all fragments from number ``first`` on."""
-    pairs, sizes = np.concatenate(table.pairs or [np.zeros(0, np.int64)]), table.sizes
-    table.pairs = [pairs]
-    ends = np.cumsum(sizes[first:, 3])
-    numbers = counted.pairs.numbers(pairs[int(sizes[:first, 3].sum()):])
+    sizes, ends = table.sizes, np.cumsum(table.sizes[first:, 3])
+    numbers = counted.pairs.numbers(table.pairs[int(sizes[:first, 3].sum()):])
     if (numbers < 0).any():
         raise ValueError("the documents hold pairs that were not counted")
     found = []
