@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tiffin.llm import bpe
 from tiffin.llm.bpe import BoundaryEncoder, encode_documents, read_tokenizer
 from tiffin.llm.token_store import pack, read_token_files, token_at, unpack, write_token_files
 
@@ -48,9 +49,19 @@ def test_cuts_between_visible_characters_change_no_id(tokenizer, library):
     check()
 
 
+def test_known_fragments_keep_to_their_bound(tokenizer, library, monkeypatch):
+    monkeypatch.setattr(bpe, "KEPT_BYTES", 100_000)
+    coder = BoundaryEncoder(tokenizer)
+    texts = [chr(0x4E00 + i) * 3000 + f" w{i}" for i in range(60)]  # long texts without any place to cut
+    for text in texts:
+        assert np.frombuffer(coder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        kept = [*coder.known.items(), *coder.earlier.items()]
+        assert sum(len(k) + len(v) for k, v in kept) <= 100_000 + 2 * 25_000  # at most one text beyond each half
+
+
 def test_documents_round_trip(spark, tokenizer, library):
     table = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, ids string")
-    for row in encode_documents(table, tokenizer).collect():
+    for row in encode_documents(table, tokenizer, with_text=True).collect():
         ids = library.encode(TEXTS[row.doc_id] or "", add_special_tokens=False).ids
         assert (row.n_tokens, np.frombuffer(row.ids, "<u4").tolist(), row.decoded) == (len(ids), ids, TEXTS[row.doc_id] or "")
 

@@ -42,7 +42,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the text decoded from these."""
-    coded = bpe.encode_documents(read_raw(spark, tables_dir, "documents"), bpe.read_tokenizer())
+    coded = bpe.encode_documents(read_raw(spark, tables_dir, "documents"), bpe.read_tokenizer(), with_text=True)
     return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                         _sha256(F.col("decoded")).alias("decoded_sha256"))
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tiffin.llm.bpe import encoder
+from tiffin.llm.tables import small_side, stored
 
 END_ID = 0
 _BLOCK = 512
@@ -91,9 +92,9 @@ def _segments(tokenizer_json: str, end_id: int) -> Callable[[Iterator[pa.RecordB
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, number, docs, texts, size = encoder(tokenizer_json), 0, [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), coder.encode_all(batch.column("text").to_pylist())):
                 docs.append(doc_id)
-                texts.append(coder.encode(text.as_py()) + end)
+                texts.append(ids + end)
                 size += len(texts[-1]) // 4
                 if size >= _SEGMENT_TOKENS:
                     yield row(number, docs, texts)
@@ -133,6 +134,6 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     within = Window.partitionBy("part").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
     starts = (segments.select("part", "segment", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)).alias("within"))
               .join(parts, "part").select("part", "segment", (F.col("part_start") + F.col("within")).alias("start")))
-    return (segments.drop("n_tokens").join(starts, ["part", "segment"])
+    return (segments.drop("n_tokens").join(small_side(stored(starts, "segment-starts")), ["part", "segment"])
             .select("start", "doc_ids", "lengths", "levels")
             .mapInArrow(_read, "doc_id long, start long, n_tokens long, ids binary"))
