@@ -39,7 +39,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Encode the texts; returns (doc_id, n_tokens, ids)."""
-    return bpe.encode_documents(docs, bpe.read_tokenizer()).select("doc_id", "n_tokens", "ids")
+    return bpe.encode_documents(docs, bpe.read_tokenizer())
 
 
 STAGES = [
