@@ -39,3 +39,14 @@ def test_free_text_table_keeps_quoted_newlines(spark, scratch_dir):
     assert [tuple(r) for r in counts.collect()] == [("reviews", 2)]
     rows = dict(tuple(r) for r in spark.read.parquet(os.path.join(target, "reviews")).collect())
     assert rows == {1: 'Cold food,\nlate "again"', 2: "Great"}
+
+
+def test_times_in_iso_form_are_loaded_as_times(spark, scratch_dir):
+    csv_dir, target = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "raw")
+    _write(csv_dir, "food_orders.csv", "order_id,placed,seen\n1,2024-01-01T13:47:12.000,2024-01-01T13:47:12.120\n"
+                                       "2,2024-01-02 00:00:00,2024-01-02T00:00\n")
+    csv_source.load_raw_tables(spark, csv_dir, target, tables=("food_orders",))
+    stored = spark.read.parquet(os.path.join(target, "food_orders"))
+    assert [f.dataType.simpleString() for f in stored.schema.fields] == ["bigint", "timestamp_ntz", "string"]
+    assert sorted(r[0] for r in stored.selectExpr("cast(placed as string)").collect()) == [
+        "2024-01-01 13:47:12", "2024-01-02 00:00:00"]

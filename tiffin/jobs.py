@@ -356,13 +356,15 @@ def enrich_reviews(spark: SparkSession, tables_dir: str, label_path: str | None
     """Label every pending review, append the accepted labels, and return them.
 
     Labels go to the table at ``label_path``, so a second run appends only reviews that failed
-    before. Without a path, they go to a fresh copy of the stored labels.
+    before. Without a path, they go to a fresh copy of the stored labels. Reviews that failed are
+    listed in the table ``<label_path>_failed``.
     """
     from tiffin.operators import enrichment
     if label_path is None:
         label_path = new_table_path(spark, "review_enriched")
         read_raw(spark, tables_dir, "review_enriched").write.parquet(label_path)
-    appended, _failed = enrichment.enrich_reviews(spark, read_raw(spark, tables_dir, "reviews"), label_path)
+    appended, _ = enrichment.enrich_reviews(spark, read_raw(spark, tables_dir, "reviews"), label_path,
+                                            failed_path=f"{label_path}_failed")
     return appended
 
 
@@ -445,23 +447,6 @@ def export_dashboard_feeds(spark: SparkSession, tables_dir: str, out_dir: str |
     return export_feeds(spark, dashboard_feeds(spark, tables_dir), out_dir or new_table_path(spark, "feeds"))
 
 
-# ---------------------------------------------------------------- the daily build
-
-def daily_warehouse_build(spark: SparkSession, tables_dir: str, on_check_failure: str = "warn") -> DataFrame:
-    """Run the daily build over the raw tables into a fresh warehouse folder; one report row per step.
-
-    Runs with ``on_check_failure="warn"`` so that a failed check (the raw tables hold
-    known duplicates) is reported and the build still completes; pass ``"stop"`` to
-    halt at the first failed check instead.
-    """
-    from tiffin.plans.daily_build import daily_build
-    from tiffin.sources import read_raw_tables
-    wh = new_table_path(spark, "warehouse")
-    label_path = f"{wh}/review_enriched"
-    read_raw(spark, tables_dir, "review_enriched").write.parquet(label_path)
-    return daily_build(spark, read_raw_tables(spark, tables_dir), wh, label_path, on_check_failure=on_check_failure)
-
-
 def menu_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Menu price against the average paid line price per restaurant and dish."""
     from tiffin.operators import analytics

@@ -219,14 +219,15 @@ def ensure_label_table(spark: SparkSession, path: str) -> DataFrame:
 
 def enrich_reviews(spark: SparkSession, reviews: DataFrame, label_path: str, model: str = "lexicon-v1",
                    classifier: BatchClassifier | None = None, limit: int | None = None,
-                   replies_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+                   replies_path: str | None = None, failed_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Label pending reviews and append accepted labels to the label table once each.
 
     Replies are written to a table of this run before successes and failures are
     split, so a classifier is called once per review even when the split is read
     twice. Returns ``(appended, failed)``: the label rows appended by this run (with
     ``model`` and one ``enriched_at`` for the run) and the reviews whose reply failed,
-    which stay pending. An empty pending set appends nothing.
+    which stay pending. An empty pending set appends nothing. With ``failed_path``, the
+    failed reviews are also appended to that table, with ``model`` and ``failed_at``.
     """
     from tiffin.sources.store import new_table_path
     labels = ensure_label_table(spark, label_path)
@@ -243,6 +244,9 @@ def enrich_reviews(spark: SparkSession, reviews: DataFrame, label_path: str, mod
         "review_id", *REPLY_KEYS, F.lit(model).alias("model"), F.lit(run_at).cast("timestamp").alias("enriched_at"))
     appended.write.mode("append").parquet(label_path)
     failed = stored.filter(~F.col("ok")).select("review_id", "ok")
+    if failed_path:
+        (failed.select("review_id", F.lit(model).alias("model"), F.lit(run_at).cast("timestamp").alias("failed_at"))
+         .write.mode("append").parquet(failed_path))
     return appended, failed
 
 

@@ -7,8 +7,9 @@ in recent months) and can never leave an emptied partition behind.
 
 Merging is single-writer and not atomic across partitions: the merged rows of
 the touched partitions are written to a fresh staging folder first and then
-swapped in with a dynamic partition overwrite. Rerunning a merge after a failure
-recomputes the same rows, so retries converge.
+swapped in with a dynamic partition overwrite. A small file beside the fact, ``<path>.merge``,
+names the staged rows while they are being swapped in. The next merge finds that file if this
+one is stopped, at whatever step, and swaps the same rows in again before it starts.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.sources.store import new_table_path, read_stored, remove_own_path
+from tiffin.sources.store import new_table_path, read_note, read_stored, remove_own_path, write_note
 
 PARTITION_COL = "fact_month"
 FLOOR = "1900-01-01 00:00:00"
@@ -53,15 +54,22 @@ def latest_per_key(df: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
             .select("_v.*"))
 
 
+def with_stored_columns(delta: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """``delta`` with the columns that only ``target`` has, holding the values stored for each key."""
+    missing = [c for c in target.columns if c not in delta.columns]
+    if not missing:
+        return delta
+    stored = target.groupBy(key).agg(*[F.max(c).alias(c) for c in missing])
+    return delta.join(stored, key, "left")
+
+
 def merge_by_key(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     """Upsert ``delta`` into ``target`` by ``key``: delta rows replace matches, new keys are inserted.
 
     Nothing is deleted. Columns only in the delta are added (NULL on untouched rows);
     columns only in the target are kept with their values. A NULL in the delta overwrites.
     """
-    only_stored = [c for c in target.columns if c not in delta.columns]
-    if only_stored:
-        delta = delta.join(target.select(key, *only_stored), key, "left")
+    delta = with_stored_columns(delta, target, key)
     kept = target.join(delta.select(key), key, "left_anti")
     return kept.unionByName(delta, allowMissingColumns=True)
 
@@ -96,6 +104,52 @@ def stored_partitions_of(stored: DataFrame, delta: DataFrame, key: str, delta_ke
     return index.join(keys.distinct(), "_k", "left_semi")
 
 
+#: Stands in the file beside a fact while its first rows are written.
+_FIRST_BUILD = "first build"
+
+
+def _swap_in(spark: SparkSession, path: str, staging: str) -> None:
+    """Replace the partitions of the fact that the staged rows belong to; doing it twice changes nothing."""
+    note = f"{path.rstrip('/')}.merge"
+    write_note(spark, note, staging)
+    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION_COL).parquet(path))
+    remove_own_path(spark, note)
+
+
+def _first_build(spark: SparkSession, path: str, rows: DataFrame) -> None:
+    note = f"{path.rstrip('/')}.merge"
+    write_note(spark, note, _FIRST_BUILD)
+    rows.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(path)
+    remove_own_path(spark, note)
+
+
+def stored_fact(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored fact as a merge may use it, None if there is none yet.
+
+    Finishes a merge that was stopped while its rows were swapped in. A first build that was
+    stopped counts as no fact.
+    """
+    unfinished = read_note(spark, f"{path.rstrip('/')}.merge")
+    if unfinished == _FIRST_BUILD:
+        return None
+    if unfinished:
+        _swap_in(spark, path, unfinished)
+    return read_stored(spark, path, merge_schema=True)
+
+
+def build_whole(spark: SparkSession, path: str, rows: DataFrame, key: str, month_col: str) -> None:
+    """Store the first rows of a fact, all of them, also those that repeat a key.
+
+    All rows of a key share the partition of its earliest month, so that later merges find them together.
+    """
+    months = (rows.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_k"))
+              .agg(F.min(month_col).alias("_first")))
+    month = F.date_format(F.coalesce("_first", month_col), "yyyy-MM")
+    placed = rows.join(months, rows[key] == months["_k"], "left").withColumn(PARTITION_COL, month)
+    _first_build(spark, path, placed.drop("_k", "_first"))
+
+
 def upsert_into_table(spark: SparkSession, path: str, delta: DataFrame, key: str, month_col: str,
                       newer_by: list[str] | None = None, delta_keys: int | None = None) -> None:
     """Upsert ``delta`` (one row per key) into the stored fact at ``path``.
@@ -107,12 +161,11 @@ def upsert_into_table(spark: SparkSession, path: str, delta: DataFrame, key: str
     caller has counted them, lets a small delta find its keys' partitions without
     shuffling the fact's key index (see :func:`stored_partitions_of`).
     """
-    stored = read_stored(spark, path, merge_schema=True)
+    stored = stored_fact(spark, path)
     if stored is None:
-        first = delta.withColumn(PARTITION_COL, F.date_format(F.col(month_col), "yyyy-MM"))
-        first.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(path)
+        _first_build(spark, path, delta.withColumn(PARTITION_COL, F.date_format(F.col(month_col), "yyyy-MM")))
         return
-    index = stored_partitions_of(stored, delta, key, delta_keys)
+    index = stored_partitions_of(stored, delta, key, delta_keys).distinct()
     placed = (delta.join(index, delta[key] == index["_k"], "left")
               .withColumn(PARTITION_COL, F.coalesce(F.col("_part"),
                                                     F.date_format(F.col(month_col), "yyyy-MM")))
@@ -122,25 +175,28 @@ def upsert_into_table(spark: SparkSession, path: str, delta: DataFrame, key: str
     current = stored.filter(F.col(PARTITION_COL).isin(touched))
     if newer_by:
         order = F.struct(*[F.col(c) for c in newer_by])
-        both = current.unionByName(placed, allowMissingColumns=True)
+        both = current.unionByName(with_stored_columns(placed, current, key), allowMissingColumns=True)
         merged = latest_per_key(both.withColumn("_order", order), key, ["_order"]).drop("_order")
     else:
         merged = merge_by_key(current, placed, key)
     staging = new_table_path(spark, "merge-staging")
     merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION_COL).parquet(path))
+    _swap_in(spark, path, staging)
     remove_own_path(spark, staging)
 
 
 def incremental_merge_into_table(spark: SparkSession, path: str, source: DataFrame, key: str, ts_col: str,
-                                 month_col: str) -> int:
+                                 month_col: str, first_whole: bool = False) -> int:
     """One incremental run: take source rows later than the stored fact's mark and upsert them by key.
 
-    Within the run, identical rows count once and the latest timestamp wins per key.
-    Returns the number of keys upserted; rerunning the same source upserts none.
+    Within the run, identical rows count once and the latest timestamp wins per key. With
+    ``first_whole``, the run that creates the fact stores every source row instead.
+    Returns the number of keys (or first rows) stored; rerunning the same source stores none.
     """
-    stored = read_stored(spark, path)
+    stored = stored_fact(spark, path)
+    if stored is None and first_whole:
+        build_whole(spark, path, source, key, month_col)
+        return spark.read.parquet(path).count()
     taken = newer_than_target(source, stored, ts_col)
     delta = latest_per_key(taken, key, [ts_col]).persist()
     try:

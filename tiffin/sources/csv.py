@@ -23,6 +23,8 @@ logger = logging.getLogger(__name__)
 FREE_TEXT_TABLES = ("reviews",)
 #: Column types that are tried, in this order, before a column stays text.
 COLUMN_TYPES = ("bigint", "double", "date", "timestamp_ntz")
+_ISO_TIME = r"^(\d{4}-\d\d-\d\d)T(\d\d:\d\d:\d\d)"
+_ZERO_FRACTION = r"^(.{19})(?:\.0+|(\.\d*[1-9])0+)$"
 
 
 def csv_reader(spark: SparkSession, multi_line: bool = False):
@@ -43,12 +45,15 @@ def fitting_types(rows: DataFrame) -> dict[str, str]:
     """The first type per text column from which every one of its values reads back as the same text.
 
     All values are tested in one aggregation, so a misfit anywhere keeps its own column as
-    text and no other. Columns without values stay text.
+    text and no other. Columns without values stay text. A timestamp may also be written with
+    a ``T`` before its time and with zeros at the end of its fraction.
     """
     tests = []
     for i, c in enumerate(rows.columns):
         value = F.col(f"`{c}`")
-        tests += [F.bool_and(value.try_cast(kind).cast("string").eqNullSafe(value)).alias(f"{kind}_{i}")
+        plain_time = F.regexp_replace(F.regexp_replace(value, _ISO_TIME, "$1 $2"), _ZERO_FRACTION, "$1$2")
+        tests += [F.bool_and(value.try_cast(kind).cast("string").eqNullSafe(
+                      plain_time if kind == "timestamp_ntz" else value)).alias(f"{kind}_{i}")
                   for kind in COLUMN_TYPES] + [F.count(value).alias(f"values_{i}")]
     found = rows.agg(*tests).first()
     return {c: next((k for k in COLUMN_TYPES if found[f"values_{i}"] and found[f"{k}_{i}"]), "string")

@@ -5,8 +5,9 @@ Tables live under one shared folder. The folder is taken from the session:
 Only a local-mode session without either gets a fresh temporary folder, so a
 cluster job never writes to one machine's disk.
 
-Writes are plain Parquet. ``replace_table`` overwrites a table whole (a dimension,
-a mart, a full fact build) at its one path, once all new rows are computed and stored.
+Writes are plain Parquet. ``replace_table`` replaces a table whole (a dimension, a mart,
+a full fact build) at its one path, once all new rows are computed and stored. The folder
+that it replaces stays beside it, with ``.replaced-`` in its name, until you clear it.
 """
 
 from __future__ import annotations
@@ -54,16 +55,18 @@ def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite the table at ``path`` with ``df`` and return the stored rows, read back lazily.
+    """Replace the table at ``path`` with ``df`` and return the stored rows, read back lazily.
 
-    The rows are computed into a folder of their own first, so a run that fails on them leaves the
-    old table as it was, and ``df`` may read the table that it replaces.
+    The rows are written once, into a folder beside the table; folders are then renamed. So a run
+    that fails leaves the old table whole, and ``df`` may read the table that it replaces. A run
+    stopped between the two renames leaves no table at ``path``, but both folders beside it.
     """
-    spark = df.sparkSession
-    fresh = new_table_path(spark, "fresh")
-    df.write.parquet(fresh)
-    spark.read.parquet(fresh).write.mode("overwrite").parquet(path)
-    remove_own_path(spark, fresh)
+    spark, path = df.sparkSession, path.rstrip("/")
+    mark = uuid.uuid4().hex[:12]
+    df.write.parquet(f"{path}.new-{mark}")
+    if path_exists(spark, path):
+        _rename(spark, path, f"{path}.replaced-{mark}")
+    _rename(spark, f"{path}.new-{mark}", path)
     return spark.read.parquet(path)
 
 
@@ -108,6 +111,46 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    fs, source = _fs_path(spark, old)
+    if not fs.rename(source, _fs_path(spark, new)[1]):
+        raise OSError(f"could not rename {old} to {new}")
+
+
+def move_data_files(spark: SparkSession, source: str, target: str, name: str, numbered: bool = True) -> None:
+    """Move the data files of folder ``source`` into folder ``target`` without copying them.
+
+    For ``name`` ``orders.csv`` they become ``orders-0.csv`` and so on. A single file keeps ``name``
+    itself with ``numbered=False``.
+    """
+    fs, folder = _fs_path(spark, target)
+    fs.mkdirs(folder)
+    stem, dot, ending = name.rpartition(".")
+    files = data_files(spark, source)
+    if len(files) > 1 and not numbered:
+        raise ValueError(f"{source} holds {len(files)} files for the one name {name}")
+    for i, (path, _) in enumerate(files):
+        _rename(spark, path, f"{target.rstrip('/')}/{f'{stem}-{i}{dot}{ending}' if numbered else name}")
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short text as the file ``path``, replacing an earlier one."""
+    fs, hpath = _fs_path(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text that :func:`write_note` stored at ``path``, or None without such a file."""
+    if not path_exists(spark, path):
+        return None
+    row = spark.read.text(path, wholetext=True).first()
+    return row["value"] if row else ""
+
+
 def data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     """(path, bytes) of the data files at ``path``: the file itself, or a folder's files in name order.
 
