@@ -25,6 +25,8 @@ _OTHER = ["nav", "header", "footer", "aside", "form", "div class='ad'", "div cla
 _INSIDE = ["aside", "div class='ad'", "div class='share'", "div class='related'", "div class='advert'", "form",
            "div class='newsletter'", "section class='comments'", "div class='comments'", "nav", "footer", "div class='promo'"]
 
+_INLINE_ADVERTS = ["span class='ad'", "a class='sponsored' href='#'", "ins class='ads'", "b class='promo'"]
+
 
 def _words(rng: random.Random, low: int, high: int) -> str:
     word = lambda: "".join(rng.choice(("ta", "ri", "mo", "sel", "ken", "du", "va", "lo")) for _ in range(rng.randint(1, 4)))
@@ -53,7 +55,10 @@ def _article(rng: random.Random) -> str:
     parts = [f"<h1>{_words(rng, 1, 12)}</h1>"] if rng.random() < 0.8 else []
     for _ in range(rng.randint(1, 7)):
         kind = rng.random()
-        if kind < 0.75:
+        if kind < 0.08:
+            advert = _element(rng.choice(_INLINE_ADVERTS), _words(rng, 1, 12), "other")
+            parts.append(f"<p>{_words(rng, 1, 80)} {advert} {_words(rng, 1, 30)}</p>" if kind < 0.04 else advert)
+        elif kind < 0.75:
             parts.append(f"<p>{_words(rng, 1, 80)}</p>")
         elif kind < 0.85:
             parts.append(rng.choice(("<h2>{}</h2>", "<h3>{}</h3>", "<blockquote>{}</blockquote>", "<pre>{}</pre>"))
