@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.operators import customer_scores, marts, menu, predictions, restatement, warehouse
+from tiffin.operators import customer_scores, marts, menu, predictions, restatement, riders, warehouse
 from tiffin.sources import new_table_path, read_raw, replace_table, table_path, write_new
 
 
@@ -132,6 +132,11 @@ def month_close_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return restatement.month_close_restatement(read_raw(spark, tables_dir, "food_orders"))
 
 
+def orders_open_at_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and hour, the most orders under way at the same moment, to see how many riders were needed."""
+    return riders.orders_open_at_once(read_raw(spark, tables_dir, "food_orders"))
+
+
 def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of every customer by how recently, how often and for how much they ordered."""
     customers = customer_scores.delivered_orders_per_customer(read_raw(spark, tables_dir, "food_orders"))
