@@ -68,6 +68,18 @@ def test_proximity_matches_survive_inserted_words(spark):
     assert {r.doc_id for r in near_passages(index, lookups).collect()} == {1}
 
 
+def test_items_with_added_words_are_reported_but_dont_contaminate(spark):
+    words = [f"w{i}" for i in range(14)]
+    docs = spark.createDataFrame([(1, " ".join([*words[:6], "new", "word", *words[6:]]), "", ""), (2, "w1 w2", "", ""),
+                                  (3, " ".join(words), "", ""), (4, None, "", "")], DOCS)
+    items = spark.createDataFrame([(7, " ".join(words))], ITEMS)
+    found = {r.doc_id: r for r in contamination(docs, items, proximity=True).collect()}
+    assert {i: (r.near_item_ids, r.contaminated) for i, r in found.items()} == {
+        1: (["7"], False), 2: ([], False), 3: (["7"], True), 4: ([], False)}
+    plain = contamination(docs, items)
+    assert {r.doc_id: tuple(r) for r in plain.collect()} == {i: tuple(r)[:-1] for i, r in found.items()}
+
+
 @pytest.mark.parametrize("min_docs", [2, 3])
 def test_shared_lines_equal_plain_count(spark, min_docs):
     rng = random.Random(min_docs)

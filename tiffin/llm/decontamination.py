@@ -137,12 +137,22 @@ def build_index(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame
     return index, stored(words.join(small_side(terms), "word").drop("word"), "phrase-terms-by-offset")
 
 
+def near_items(index: DataFrame, phrases: DataFrame, lookups: DataFrame) -> DataFrame:
+    """(doc_id, near_item_ids): the items with a proximity match in each document that has any."""
+    items = phrases.select("phrase", F.col("item_id").cast("string").alias("item_id")).distinct()
+    found = near_passages(index, lookups).select("doc_id", "phrase").distinct()
+    return (found.join(small_side(stored(items, "phrase-items")), "phrase").groupBy("doc_id")
+            .agg(F.sort_array(F.collect_set("item_id")).alias("near_item_ids")))
+
+
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
-                  hit_share: int = HIT_SHARE) -> DataFrame:
+                  hit_share: int = HIT_SHARE, proximity: bool = False) -> DataFrame:
     """Per document: its words, the words inside benchmark passages, and which items they come from.
 
     Returns (doc_id, n_words, n_hit, item_ids, contaminated). A document is contaminated
-    when at least one word in ``hit_share`` is hit.
+    when at least one word in ``hit_share`` is hit. With ``proximity``, ``near_item_ids`` follows: the
+    items whose rarest words stand close together as in the item, though other words may be
+    added, dropped or swapped. They are for review and don't make a document contaminated.
     """
     index, phrases = build_index(docs, items)
     lookups = stored(rarest_offsets(phrases, index, window), "phrase-lookups")
@@ -157,10 +167,13 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     lengths = (index.filter(F.col("term") == _END_TERM).groupBy("doc_id")
                .agg(F.min("position").cast("long").alias("n_words")))
     n_hit = F.coalesce("n_hit", F.lit(0))
-    return (lengths.join(hits, "doc_id", "left")
-            .select("doc_id", "n_words", n_hit.alias("n_hit"),
-                    F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
-                    ((n_hit > 0) & (hit_share * n_hit >= F.col("n_words"))).alias("contaminated")))
+    found, none = lengths.join(hits, "doc_id", "left"), F.array().cast("array<string>")
+    columns = [F.col("doc_id"), F.col("n_words"), n_hit.alias("n_hit"), F.coalesce("item_ids", none).alias("item_ids"),
+               ((n_hit > 0) & (hit_share * n_hit >= F.col("n_words"))).alias("contaminated")]
+    if proximity:
+        found = found.join(near_items(index, phrases, lookups), "doc_id", "left")
+        columns.append(F.coalesce("near_item_ids", none).alias("near_item_ids"))
+    return found.select(*columns)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:

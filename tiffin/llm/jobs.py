@@ -22,11 +22,11 @@ def _sha256(text: Column) -> Column:
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents that hold passages of benchmark items, with the share of their words inside such passages."""
+    """Each document's words inside passages of benchmark items, and the items that it holds exactly or nearly."""
     found = decontamination.contamination(read_raw(spark, tables_dir, "documents"),
-                                          read_raw(spark, tables_dir, "benchmark"))
+                                          read_raw(spark, tables_dir, "benchmark"), proximity=True)
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
-                        _sha256(F.array_join("item_ids", ",")).alias("items_sha256"), "contaminated")
+                        _sha256(F.array_join("item_ids", ",")).alias("items_sha256"), "contaminated", "near_item_ids")
 
 
 def shared_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
