@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.operators import customer_scores, marts, menu, predictions, restatement, riders, warehouse
+from tiffin.operators import customer_scores, marts, menu, predictions, restatement, revenue_breaks, riders, warehouse
 from tiffin.sources import new_table_path, read_raw, replace_table, table_path, write_new
 
 
@@ -137,6 +137,12 @@ def orders_open_at_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     return riders.orders_open_at_once(read_raw(spark, tables_dir, "food_orders"))
 
 
+def city_revenue_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks in which a city's share of all revenue moved to a lasting new level."""
+    weekly = revenue_breaks.weekly_city_revenue(read_raw(spark, tables_dir, "food_orders"))
+    return revenue_breaks.city_revenue_breaks(write_new(weekly, "weekly-city-revenue"))
+
+
 def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of every customer by how recently, how often and for how much they ordered."""
     customers = customer_scores.delivered_orders_per_customer(read_raw(spark, tables_dir, "food_orders"))
