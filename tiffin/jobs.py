@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.operators import customer_scores, marts, menu, predictions, restatement, revenue_breaks, riders, warehouse
+from tiffin.operators import (customer_scores, delivery_summaries, listings, marts, menu, payouts, predictions, restatement,
+                              revenue_breaks, riders, warehouse)
 from tiffin.sources import new_table_path, read_raw, replace_table, table_path, write_new
+from tiffin.sources.store import read_stored
 
 
 def _fct(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -529,3 +531,20 @@ def customer_first_90_days_value(spark: SparkSession, tables_dir: str) -> DataFr
     """Delivered GMV per customer in the 90 days from their first order, by first-order month."""
     from tiffin.operators import analytics
     return analytics.customer_first_90_days_value(read_raw(spark, tables_dir, "food_orders"))
+
+
+def duplicate_restaurant_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restaurants listed under several ids, grouped so that they can be merged."""
+    return listings.duplicate_listings(read_raw(spark, tables_dir, "restaurants"))
+
+
+def delivery_time_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add newly landed orders to the stored daily summaries, and return each city's delivery times over the last 28 days."""
+    path = table_path(spark, tables_dir, "delivery_summaries")
+    summaries = delivery_summaries.summarise_deliveries(read_raw(spark, tables_dir, "food_orders"), read_stored(spark, path))
+    return delivery_summaries.delivery_time_trend(replace_table(summaries, path))
+
+
+def restaurant_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each restaurant is paid per week, with corrections of earlier payments."""
+    return payouts.restaurant_payouts(read_raw(spark, tables_dir, "food_orders"))

@@ -24,9 +24,9 @@ def final_order_versions(orders: DataFrame) -> DataFrame:
             .select("order_id", "version.*"))
 
 
-def _landing_month() -> Column:
-    day = F.regexp_extract("source_file", r"^orders_(\d{8})\.csv$", 1)
-    return month_start(F.try_to_date(day, "yyyyMMdd"))
+def landing_day(source_file: str) -> Column:
+    """The day in the name of an order file, ``orders_YYYYMMDD.csv``; NULL for files named otherwise."""
+    return F.try_to_date(F.regexp_extract(source_file, r"^orders_(\d{8})\.csv$", 1), "yyyyMMdd")
 
 
 def month_close_restatement(orders: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def month_close_restatement(orders: DataFrame) -> DataFrame:
     one landing month holds until the next one in which it has rows, so each such span
     decides by itself whether its version's month closed within it.
     """
-    known = (orders.filter("order_id IS NOT NULL").groupBy("order_id", _landing_month().alias("landed"))
+    known = (orders.filter("order_id IS NOT NULL").groupBy("order_id", month_start(landing_day("source_file")).alias("landed"))
              .agg(F.max(F.struct(*VERSION_COLUMNS)).alias("version")))
     by_landing = Window.partitionBy("order_id").orderBy("landed")  # files without a date come first
     dated = F.when(F.col("landed").isNotNull(), F.col("version"))
