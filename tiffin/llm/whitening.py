@@ -8,8 +8,8 @@ polynomial is worked out modulo one prime per row of a Spark table.
 
 Defined cases: a vector that is null or holds null or non-finite entries takes no part and has no
 result. Vectors shorter than the longest are filled up with zeros; in the fit, such a vector and
-one that holds these zeros itself count as two. Directions in which the vectors don't differ are no components, so a table of equal vectors has none and no result rows.
-Repeated rows each have their result. An entry beyond the range of a long counts as the end of that range.
+one that holds these zeros itself count as two. Directions in which the vectors don't differ are no
+components, so a table of equal vectors has none and no result rows. Repeated rows each have their result. An entry beyond the range of a long counts as the end of that range.
 """
 
 from __future__ import annotations
