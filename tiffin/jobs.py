@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.operators import (customer_scores, delivery_summaries, listings, marts, menu, payouts, predictions, restatement,
-                              revenue_breaks, riders, warehouse)
+                              revenue_breaks, review_words, riders, warehouse)
 from tiffin.sources import new_table_path, read_raw, replace_table, table_path, write_new
 from tiffin.sources.store import read_stored
 
@@ -548,3 +548,8 @@ def delivery_time_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def restaurant_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each restaurant is paid per week, with corrections of earlier payments."""
     return payouts.restaurant_payouts(read_raw(spark, tables_dir, "food_orders"))
+
+
+def learned_review_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentiment of every commented review, by word weights learned from the stars of the other reviews."""
+    return review_words.learned_sentiment(read_raw(spark, tables_dir, "reviews"))
