@@ -74,7 +74,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document holds credentials, by fixed patterns and by randomness."""
     found = secret_scan.find_secrets(read_raw(spark, tables_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{secret_scan.KINDS[k]}")
+    counts = [F.size(F.filter("base.kind", lambda kind: kind == k)).cast("long").alias(f"n_{secret_scan.KINDS[k]}")
               for k in range(3)]
     return found.select("doc_id", *counts, _sha256(secret_scan.span_list(F.col("base"))).alias("base_sha256"),
                         secret_scan.span_list(F.col("spans")).alias("spans"))
