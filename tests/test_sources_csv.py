@@ -50,3 +50,16 @@ def test_times_in_iso_form_are_loaded_as_times(spark, scratch_dir):
     assert [f.dataType.simpleString() for f in stored.schema.fields] == ["bigint", "timestamp_ntz", "string"]
     assert sorted(r[0] for r in stored.selectExpr("cast(placed as string)").collect()) == [
         "2024-01-01 13:47:12", "2024-01-02 00:00:00"]
+
+
+def test_first_rows_leave_few_types_to_test(spark, monkeypatch):
+    tested = []
+    fit = csv_source._kinds_that_fit
+    monkeypatch.setattr(csv_source, "_kinds_that_fit", lambda rows, kinds: tested.append(kinds) or fit(rows, kinds))
+    rows = spark.range(0, 3000, numPartitions=1).selectExpr(
+        "cast(id as string) AS number", "if(id < 2999, cast(id as string), 'x') AS late_misfit", "concat('t', id) AS words",
+        "cast(NULL as string) AS empty", "if(id < 2000, NULL, '0.5') AS late_value")
+    assert csv_source.fitting_types(rows) == {"number": "bigint", "late_misfit": "string", "words": "string", "empty": "string",
+                                              "late_value": "double"}
+    assert tested[-1] == {"number": ("bigint",), "late_misfit": ("bigint",), "empty": csv_source.COLUMN_TYPES,
+                          "late_value": csv_source.COLUMN_TYPES}

@@ -23,7 +23,10 @@ logger = logging.getLogger(__name__)
 FREE_TEXT_TABLES = ("reviews",)
 #: Column types that are tried, in this order, before a column stays text.
 COLUMN_TYPES = ("bigint", "double", "date", "timestamp_ntz")
+#: Rows that are looked at first to rule out types.
+_FIRST_ROWS = 1000
 _ISO_TIME = r"^(\d{4}-\d\d-\d\d)T(\d\d:\d\d:\d\d)"
+_TIME_LENGTH = len("2024-01-01 00:00:00")
 _ZERO_FRACTION = r"^(.{19})(?:\.0+|(\.\d*[1-9])0+)$"
 
 
@@ -41,23 +44,32 @@ def read_csv_as_text(spark: SparkSession, src: str, multi_line: bool = False) ->
     return csv_reader(spark, multi_line).schema(text_schema).csv(src)
 
 
+def _kinds_that_fit(rows: DataFrame, kinds: dict[str, tuple[str, ...]]) -> dict[str, tuple[str, ...]]:
+    """Which of the given ``kinds`` per column all of its values read back from; those of a column without values stay."""
+    tests = []
+    for i, (c, tried) in enumerate(kinds.items()):
+        value = F.col(f"`{c}`")
+        plain_time = F.when(F.length(value) < _TIME_LENGTH, value).otherwise(
+            F.regexp_replace(F.regexp_replace(value, _ISO_TIME, "$1 $2"), _ZERO_FRACTION, "$1$2"))
+        tests += [F.bool_and(value.try_cast(kind).cast("string").eqNullSafe(
+                      plain_time if kind == "timestamp_ntz" else value)).alias(f"{kind}_{i}") for kind in tried]
+    found = rows.agg(*tests).first() if tests else {}
+    return {c: tuple(k for k in tried if found[f"{k}_{i}"] is not False) for i, (c, tried) in enumerate(kinds.items())}
+
+
 def fitting_types(rows: DataFrame) -> dict[str, str]:
     """The first type per text column from which every one of its values reads back as the same text.
 
     All values are tested in one aggregation, so a misfit anywhere keeps its own column as
     text and no other. Columns without values stay text. A timestamp may also be written with
     a ``T`` before its time and with zeros at the end of its fraction.
+
+    The first rows rule out most types beforehand, so that few tests per value are left.
     """
-    tests = []
-    for i, c in enumerate(rows.columns):
-        value = F.col(f"`{c}`")
-        plain_time = F.regexp_replace(F.regexp_replace(value, _ISO_TIME, "$1 $2"), _ZERO_FRACTION, "$1$2")
-        tests += [F.bool_and(value.try_cast(kind).cast("string").eqNullSafe(
-                      plain_time if kind == "timestamp_ntz" else value)).alias(f"{kind}_{i}")
-                  for kind in COLUMN_TYPES] + [F.count(value).alias(f"values_{i}")]
-    found = rows.agg(*tests).first()
-    return {c: next((k for k in COLUMN_TYPES if found[f"values_{i}"] and found[f"{k}_{i}"]), "string")
-            for i, c in enumerate(rows.columns)}
+    kinds = _kinds_that_fit(rows.limit(_FIRST_ROWS), dict.fromkeys(rows.columns, COLUMN_TYPES))
+    kinds = _kinds_that_fit(rows, {c: left for c, left in kinds.items() if left})
+    # Only a column without values fits every type.
+    return {c: "string" if kinds.get(c, ()) in ((), COLUMN_TYPES) else kinds[c][0] for c in rows.columns}
 
 
 def load_raw_tables(spark: SparkSession, csv_dir: str, target_dir: str, tables=RAW_TABLES,
