@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
+from collections import Counter
 
 import pytest
 
@@ -100,3 +102,15 @@ def test_a_replaced_table_may_read_itself_and_stays_beside_the_new_one(spark, sc
     assert sorted(r.id for r in replace_table(spark.read.parquet(path).selectExpr("id + 1 AS id"), path).collect()) == [
         1, 2, 3]
     assert sum(".replaced-" in name for name in os.listdir(scratch_dir)) == 1
+
+
+def test_a_merge_leaves_rows_of_other_keys_as_they_are(spark, scratch_dir):
+    path, schema = f"{scratch_dir}/fact", "order_id long, day date, placed long"
+    march, april = dt.date(2025, 3, 5), dt.date(2025, 4, 5)
+    first = [(1, march, 1), (1, march, 2), (2, march, 5), (3, march, 5), (None, march, 1)]
+    incremental.build_whole(spark, path, spark.createDataFrame(first, schema), "order_id", "day")
+    later = [(2, april, 4), (3, april, 6), (4, march, 1)]
+    incremental.upsert_into_table(spark, path, spark.createDataFrame(later, schema), "order_id", "day", newer_by=["placed"])
+    stored = incremental.read_fact(spark, path).collect()
+    assert Counter(map(tuple, stored)) == Counter([(1, march, 1), (1, march, 2), (2, march, 5), (3, april, 6), (4, march, 1),
+                                                   (None, march, 1)])

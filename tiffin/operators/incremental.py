@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.sources.store import new_table_path, read_note, read_stored, remove_own_path, write_note
+from tiffin.sources.store import (new_table_path, read_note, read_stored, remove_own_path, small_join_side,
+                                  write_note)
 
 PARTITION_COL = "fact_month"
 FLOOR = "1900-01-01 00:00:00"
@@ -165,20 +166,25 @@ def upsert_into_table(spark: SparkSession, path: str, delta: DataFrame, key: str
     if stored is None:
         _first_build(spark, path, delta.withColumn(PARTITION_COL, F.date_format(F.col(month_col), "yyyy-MM")))
         return
-    index = stored_partitions_of(stored, delta, key, delta_keys).distinct()
+    index = small_join_side(stored_partitions_of(stored, delta, key, delta_keys).distinct(), "merge-keys",
+                            MAX_BROADCAST_KEYS)
     placed = (delta.join(index, delta[key] == index["_k"], "left")
               .withColumn(PARTITION_COL, F.coalesce(F.col("_part"),
-                                                    F.date_format(F.col(month_col), "yyyy-MM")))
-              .drop("_k", "_part"))
+                                                    F.date_format(F.col(month_col), "yyyy-MM"))))
     # One value per touched month comes back, so that the scan reads these partitions only.
     touched = [row[PARTITION_COL] for row in placed.select(PARTITION_COL).distinct().collect()]
     current = stored.filter(F.col(PARTITION_COL).isin(touched))
+    # Only keys on both sides are compared; all other rows stay as they are and aren't shuffled.
+    kept = current.join(index, current[key] == index["_k"], "left_anti")
+    met = current.join(index, current[key] == index["_k"], "left_semi")
     if newer_by:
+        known, new = (placed.filter(f"{key} IS NOT NULL AND _k IS {state}").drop("_k", "_part") for state in ("NOT NULL", "NULL"))
+        both = met.unionByName(with_stored_columns(known, met, key), allowMissingColumns=True)
         order = F.struct(*[F.col(c) for c in newer_by])
-        both = current.unionByName(with_stored_columns(placed, current, key), allowMissingColumns=True)
-        merged = latest_per_key(both.withColumn("_order", order), key, ["_order"]).drop("_order")
+        latest = latest_per_key(both.withColumn("_order", order), key, ["_order"]).drop("_order")
+        merged = kept.unionByName(latest, allowMissingColumns=True).unionByName(new, allowMissingColumns=True)
     else:
-        merged = merge_by_key(current, placed, key)
+        merged = kept.unionByName(with_stored_columns(placed.drop("_k", "_part"), met, key), allowMissingColumns=True)
     staging = new_table_path(spark, "merge-staging")
     merged.write.mode("overwrite").parquet(staging)
     _swap_in(spark, path, staging)
