@@ -114,3 +114,15 @@ def test_a_merge_leaves_rows_of_other_keys_as_they_are(spark, scratch_dir):
     stored = incremental.read_fact(spark, path).collect()
     assert Counter(map(tuple, stored)) == Counter([(1, march, 1), (1, march, 2), (2, march, 5), (3, april, 6), (4, march, 1),
                                                    (None, march, 1)])
+
+
+def test_a_first_build_looks_up_only_keys_of_several_months(spark, scratch_dir, monkeypatch):
+    looked_up, small = [], incremental.small_join_side
+    monkeypatch.setattr(incremental, "small_join_side", lambda df, *rest: looked_up.extend(df.collect()) or small(df, *rest))
+    march, april = dt.date(2025, 3, 5), dt.date(2025, 4, 5)
+    rows = [(1, march), (1, march.replace(day=9)), (2, april), (2, march), (3, None), (3, april), (4, None), (None, april)]
+    incremental.build_whole(spark, f"{scratch_dir}/fact", spark.createDataFrame(rows, "order_id long, day date"), "order_id", "day")
+    assert {r["_k"] for r in looked_up} == {2, 3, 4}
+    stored = spark.read.parquet(f"{scratch_dir}/fact").selectExpr("order_id", "cast(fact_month AS string)").distinct().collect()
+    assert {r[0]: str(r[1])[:7] for r in stored if r[0] != 4} == {1: "2025-03", 2: "2025-03", 3: "2025-04", None: "2025-04"}
+    assert len(stored) == 5

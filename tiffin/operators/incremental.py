@@ -144,8 +144,13 @@ def build_whole(spark: SparkSession, path: str, rows: DataFrame, key: str, month
 
     All rows of a key share the partition of its earliest month, so that later merges find them together.
     """
+    day = F.col(month_col)
     months = (rows.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_k"))
-              .agg(F.min(month_col).alias("_first")))
+              .agg(F.min(day).alias("_first"), F.max(day).alias("_last"), F.count_if(day.isNull()).alias("_undated"))
+              .filter((F.trunc("_first", "month") < F.trunc("_last", "month")) | (F.col("_undated") > 0))
+              .select("_k", "_first"))
+    # Few keys have rows in several months. The rows of all others are placed by their own date.
+    months = small_join_side(months, "first-months", MAX_BROADCAST_KEYS)
     month = F.date_format(F.coalesce("_first", month_col), "yyyy-MM")
     placed = rows.join(months, rows[key] == months["_k"], "left").withColumn(PARTITION_COL, month)
     _first_build(spark, path, placed.drop("_k", "_first"))
