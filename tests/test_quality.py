@@ -48,3 +48,13 @@ def test_raise_on_failures_stops_the_run(spark):
         quality.raise_on_failures(report, "staging")
     clean = quality.quality_report([quality.Check("unique", "t", "k", spark.createDataFrame([(1,), (2,)], "k bigint"))])
     quality.raise_on_failures(clean, "staging")
+
+
+def test_duplicate_keys_are_grouped_by_their_own_type(spark, monkeypatch):
+    grouped, unique = [], quality.check_unique
+    monkeypatch.setattr(quality, "check_unique", lambda df, col: grouped.append(dict(df.dtypes)[col]) or unique(df, col))
+    tables = [("users", spark.createDataFrame([(7,), (7,), (8,), (None,), (None,)], "user_id long"), "user_id"),
+              ("restaurants", spark.createDataFrame([("07",), ("7",), ("7",)], "id string"), "id")]
+    rows = quality.duplicate_key_values(tables)
+    assert sorted(map(tuple, rows.collect())) == [("restaurants", "7", 2), ("users", "7", 2)]
+    assert grouped == ["bigint", "string"] and rows.columns == ["table_name", "key_value", "occurrences"]

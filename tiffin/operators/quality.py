@@ -183,8 +183,7 @@ def fact_checks(fct: DataFrame, customers: DataFrame, statuses=("Delivered", "Ca
 def duplicate_key_values(tables: list[tuple[str, DataFrame, str]]) -> DataFrame:
     """Every non-NULL key value occurring in two or more rows of its table, as decimal text with its count."""
     parts = [
-        check_unique(df.select(F.col(col).cast("string").alias("key_value")), "key_value")
-        .select(F.lit(name).alias("table_name"), "key_value", "occurrences")
+        check_unique(df, col).select(F.lit(name).alias("table_name"), F.col(col).cast("string").alias("key_value"), "occurrences")
         for name, df, col in tables
     ]
     out = parts[0]
