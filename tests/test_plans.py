@@ -8,6 +8,7 @@ import pytest
 
 from tiffin import jobs
 from tiffin.operators import marts, warehouse
+from tiffin.sources.store import spread_by_key
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF", "FlatMapGroupsInPandas")
 JVM_ONLY = ["delivery_sla_approx", "top_restaurants", "summary_stats", "clean_restaurants", "latest_order_versions",
@@ -68,3 +69,17 @@ def test_staging_checks_scan_each_table_once(spark, sf0001):
     final = _plan(df).split("== Initial Plan ==")[0]
     scanned = re.findall(r"/([a-z_]+)\.parquet\]", final)
     assert sorted(scanned) == ["food_orders", "order_items", "restaurants", "reviews", "users"], final
+
+
+def test_rows_spread_by_key_stay_in_all_partitions(spark):
+    """Adaptive execution merges the small partitions of a join, but not those of a spread side."""
+    small = spark.range(100).hint("merge")
+    spread = small.join(spread_by_key(spark.range(100), "id"), "id", "left_semi")
+    assert small.join(spark.range(100), "id", "left_semi").rdd.getNumPartitions() < 8
+    assert spread.rdd.getNumPartitions() == 8 and spread.count() == 100
+
+
+def test_dish_pairs_read_the_baskets_once(spark, sf0001):
+    """Pairs, dishes and orders are counted in one stored pass, so the rows returned need no raw table."""
+    plan = _plan(jobs.dishes_ordered_together(spark, sf0001))
+    assert "order_items.parquet" not in plan and "food_orders.parquet" not in plan, plan

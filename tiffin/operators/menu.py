@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffin.sources.store import spread_by_key, write_new
+
 
 def daily_menu_prices(menu_prices: DataFrame) -> DataFrame:
     """(r_id, f_id, effective_from, price): the price that holds from each day with an entry.
@@ -63,19 +65,26 @@ def dishes_ordered_together(items: DataFrame, orders: DataFrame) -> DataFrame:
 
     ``lift`` is the number of orders with both dishes over the number expected if dishes
     were chosen independently. Repeated lines and quantities do not count again.
+
+    The baskets are read once: each starts with a NULL that stands for any dish, so the
+    same count gives the orders of each pair, of each dish and of all dishes.
     """
     baskets = (items.filter("f_id IS NOT NULL").select("order_id", "f_id")
-               .join(orders.select("order_id"), "order_id", "left_semi")
-               .groupBy("order_id").agg(F.sort_array(F.collect_set("f_id")).alias("dishes")))
-    per_dish = baskets.select(F.explode("dishes").alias("f_id")).groupBy("f_id").agg(F.count("*").alias("orders"))
-    later = F.slice("dishes", F.col("place") + 2, F.size("dishes"))
-    pairs = (baskets.select("dishes", F.posexplode("dishes").alias("place", "f_id_a"))
-             .select("f_id_a", F.explode(later).alias("f_id_b"))
-             .groupBy("f_id_a", "f_id_b").agg(F.count("*").alias("orders")).filter("orders >= 2"))
+               .join(spread_by_key(orders.select("order_id"), "order_id"), "order_id", "left_semi")
+               .groupBy("order_id").agg(F.sort_array(F.collect_set("f_id")).alias("dishes"))
+               .select(F.concat(F.array(F.lit(None).cast("string")), "dishes").alias("dishes")))
+    first_partner = F.col("place") + F.when(F.col("place") == 0, 1).otherwise(2)
+    partners = F.slice("dishes", first_partner, F.size("dishes"))
+    counts = write_new(baskets.select("dishes", F.posexplode("dishes").alias("place", "f_id_a"))
+                       .select("f_id_a", F.explode(partners).alias("f_id_b"))
+                       .groupBy("f_id_a", "f_id_b").agg(F.count("*").alias("orders"))
+                       .filter("orders >= 2 OR f_id_a IS NULL"), "dish-pairs")
+    pairs = counts.filter("f_id_a IS NOT NULL")
+    per_dish = counts.filter("f_id_a IS NULL AND f_id_b IS NOT NULL")
     for end in ("a", "b"):
-        pairs = pairs.join(per_dish.select(F.col("f_id").alias(f"f_id_{end}"), F.col("orders").alias(f"orders_{end}")),
-                           f"f_id_{end}")
-    total = baskets.agg(F.count("*")).scalar()
+        pairs = pairs.join(per_dish.select(F.col("f_id_b").alias(f"f_id_{end}"),
+                                           F.col("orders").alias(f"orders_{end}")), f"f_id_{end}")
+    total = counts.filter("f_id_b IS NULL").select("orders").scalar()
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
     return pairs.select("f_id_a", "f_id_b", "orders", "orders_a", "orders_b",
                         (F.col("orders") * total / by_chance).alias("lift"))
