@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tiffin import jobs
-from tiffin.operators import marts, warehouse
+from tiffin.operators import marts, versions, warehouse
 from tiffin.sources.store import spread_by_key
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF", "FlatMapGroupsInPandas")
@@ -83,3 +83,15 @@ def test_dish_pairs_read_the_baskets_once(spark, sf0001):
     """Pairs, dishes and orders are counted in one stored pass, so the rows returned need no raw table."""
     plan = _plan(jobs.dishes_ordered_together(spark, sf0001))
     assert "order_items.parquet" not in plan and "food_orders.parquet" not in plan, plan
+
+
+def test_lines_and_orders_meet_in_all_partitions(spark):
+    """The join of lines and orders keeps the session's partitions, however few rows they hold."""
+    items = spark.createDataFrame(
+        [(n, n, 1, "d", 5, 1, 5, "order_items_20250101.csv") for n in range(100)],
+        "order_item_id long, order_id long, r_id long, f_id string, price long, quantity long, line_amount long, "
+        "source_file string")
+    orders = spark.range(100).selectExpr("id AS order_id", "timestamp'2025-01-01' AS order_timestamp",
+                                         "date'2025-01-01' AS order_date", "'Agra' AS restaurant_city")
+    stamped = versions.lines_with_landing_file(items, orders.hint("merge"))
+    assert stamped.rdd.getNumPartitions() == 8 and stamped.count() == 100

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.operators.warehouse import fact_order_items
-from tiffin.sources.store import small_join_side
+from tiffin.sources.store import small_join_side, spread_by_key
 
 
 def version_key(ts_col: str = "order_timestamp", file_col: str = "source_file"):
@@ -153,7 +153,7 @@ def lines_with_landing_file(items: DataFrame, orders: DataFrame) -> DataFrame:
     The line's own landing file is carried through the line fact's join, so an
     incremental load can replay line files in name order.
     """
-    return fact_order_items(items, orders, line_file_col="_line_file")
+    return fact_order_items(spread_by_key(items, "order_id"), orders, line_file_col="_line_file")
 
 
 def line_file_marks(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -167,7 +167,7 @@ def line_file_marks(items: DataFrame, orders: DataFrame) -> DataFrame:
     """
     pairs = items.select(F.col("source_file").alias("_line_file"), "order_id").distinct()
     latest = orders.groupBy("order_id").agg(F.max("order_timestamp").alias("order_ts"))
-    return file_marks(pairs.join(latest, "order_id"), "order_ts", "_line_file")
+    return file_marks(spread_by_key(pairs, "order_id").join(latest, "order_id"), "order_ts", "_line_file")
 
 
 def late_order_lines(items: DataFrame, orders: DataFrame, floor: str = "1900-01-01 00:00:00") -> DataFrame:
